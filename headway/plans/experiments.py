@@ -112,11 +112,16 @@ FROM ({ARM_ROWS_SQL}) GROUP BY experiment_id, arm
 
 # Per-experiment moments of |e| for both arms; the p-value integrates the t density
 # from 0 to |t| with Simpson's rule (2,000 steps), as DuckDB has no t distribution.
+def ab_stats_sql(arm_rows_sql: str) -> str:
+    """Two-arm statistics over rows (experiment_id, arm, actual, predicted, e, ae)."""
+    return AB_STATS_TEMPLATE.replace("{ARM_ROWS}", arm_rows_sql)
+
+
 AB_MOMENTS_SQL = f"""
 WITH a AS (SELECT experiment_id, arm, count(*) AS n, avg(ae) AS m, var_samp(ae) AS v, avg(e * e) AS mse,
              var_pop(actual) AS vp, 100 * avg(CASE WHEN actual <> 0 THEN ae / abs(actual) END) AS mape,
              sum(e * e) AS sse
-           FROM ({ARM_ROWS_SQL}) GROUP BY experiment_id, arm)
+           FROM ({{ARM_ROWS}}) GROUP BY experiment_id, arm)
 SELECT c.experiment_id, c.n AS n_c, t.n AS n_t, c.m AS m_c, t.m AS m_t, c.v AS v_c, t.v AS v_t,
   sqrt(c.mse) AS rmse_c, sqrt(t.mse) AS rmse_t,
   CASE WHEN c.vp = 0 THEN NULL ELSE 1 - c.sse / (c.vp * c.n) END AS r2_c,
@@ -127,7 +132,7 @@ SELECT c.experiment_id, c.n AS n_c, t.n AS n_t, c.m AS m_c, t.m AS m_t, c.v AS v
 FROM a c JOIN a t ON c.experiment_id = t.experiment_id AND c.arm = 'control' AND t.arm = 'treatment'
 """
 
-AB_STATS_SQL = f"""
+AB_STATS_TEMPLATE = f"""
 WITH s AS ({AB_MOMENTS_SQL}),
 tt AS (SELECT *, CASE WHEN df >= 1 AND sp2 > 0 THEN (m_c - m_t) / sqrt(sp2 * (1.0 / n_c + 1.0 / n_t)) END AS t_stat FROM s),
 grid AS (SELECT experiment_id, df, abs(t_stat) AS x, i FROM tt, range(0, 2001) r(i) WHERE t_stat IS NOT NULL),
@@ -141,6 +146,8 @@ SELECT tt.*, CASE WHEN tt.t_stat IS NOT NULL THEN 1 - 2 * integ.half END AS p_va
 FROM tt LEFT JOIN integ USING (experiment_id)
 """
 
+AB_STATS_SQL = ab_stats_sql(ARM_ROWS_SQL)
+
 AB_TTEST_SQL = f"""
 SELECT experiment_id, n_c AS n_control, n_t AS n_treatment, t_stat, df, p_value FROM ({AB_STATS_SQL})
 """

@@ -1,0 +1,15 @@
+"""The trip-duration network, its distributed training and its scoring.
+
+Functions and classes of these modules run inside Python tasks on executors.
+They are registered to be pickled by value, so a job works even where the
+package is installed only on the machine that submits it.
+"""
+
+from pyspark import cloudpickle
+
+from headway.model import network as _network
+from headway.model import scoring as _scoring
+from headway.model import training as _training
+
+for _module in (_network, _scoring, _training):
+    cloudpickle.register_pickle_by_value(_module)

@@ -18,6 +18,7 @@ from headway.operators.features import FEATURES, LABEL, synthetic_columns, trip_
 from headway.operators.feed import apply_codes, code_table, trip_route_join
 from headway.operators.scaling import apply_scaler, fit_scaler
 from headway.plans import feed
+from headway.sources import gtfs
 from headway.session import new_run_dir
 from headway.sources.registry_store import read_registry, write_registry
 from headway.sources.sinks import append_table, log_runs, replace_table, str_map
@@ -26,9 +27,13 @@ from headway.sources.tables import read_table
 SPLIT_COLUMNS = ["trip_id", "split", LABEL, *FEATURES]
 
 
-def coded_trips(spark: SparkSession, folder: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Joined trips with the seeded columns and route_type codes, and the code table used."""
-    joined = trip_route_join(feed.trips(spark, folder), feed.routes(spark, folder))
+def coded_trips(spark: SparkSession, folder: str, seed: int = 42, trips: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Joined trips with the seeded columns and route_type codes, and the code table used.
+
+    ``trips`` replaces the folder's trips table (for example an ingested one).
+    """
+    typed = feed.trips(spark, folder) if trips is None else gtfs.typed_trips(trips)
+    joined = trip_route_join(typed, feed.routes(spark, folder))
     codes = code_table(joined, "route_type")
     coded = apply_codes(synthetic_columns(joined, seed), "route_type", codes)
     return coded, codes
@@ -101,12 +106,13 @@ def register_version(spark: SparkSession, registry_root: str, name: str, run_id:
 
 def train_trip_model_job(spark: SparkSession, folder: str, work: str, model_name: str = "eta-core",
                          config: trainer.TrainConfig | None = None, registry_root: str | None = None,
-                         test_size: float = 0.2, validation_share: float = 0.2) -> TrainOutcome:
+                         test_size: float = 0.2, validation_share: float = 0.2,
+                         trips: DataFrame | None = None) -> TrainOutcome:
     """Feed to saved, registered model: features, split, scale, fit with early stopping, test metrics, logging."""
     config = config or trainer.TrainConfig()
     at_ms = int(time.time() * 1000)
     run_id = uuid.uuid4().hex
-    coded, codes = coded_trips(spark, folder, config.seed)
+    coded, codes = coded_trips(spark, folder, config.seed, trips)
     feats = trip_features(coded)
     split = splits.train_test_split(feats, "trip_id", test_size, config.seed, validation_split=validation_share)
     splits_path = f"{work}/trip_splits"
@@ -220,3 +226,48 @@ def evaluate_model_version(spark: SparkSession, folder: str) -> DataFrame:
     out = train_trip_model_job(spark, folder, work)
     return evaluate_version(spark, f"{work}/models", out.registry_path, out.splits_path, f"{work}/results",
                             out.model.name, out.model.version)
+
+
+def promote_version(spark: SparkSession, registry_root: str, name: str, version: int,
+                    target_stage: str = registry.STAGING) -> bool:
+    """Move one version from stage 'None' to the target stage in a single registry snapshot."""
+    versions = read_registry(spark, registry_root)
+    move = versions.where((F.col("name") == name) & (F.col("version") == version)
+                          & (F.col("current_stage") == registry.NO_STAGE)).select(
+        "name", "version", F.lit(registry.NO_STAGE).alias("from_stage"), F.lit(target_stage).alias("to_stage"))
+    if move.isEmpty():
+        return False
+    write_registry(registry.apply_transitions(versions, move).drop("changed"), registry_root)
+    return True
+
+
+def daily_train_evaluate_promote(spark: SparkSession, folder: str, work: str | None = None,
+                                 landing: DataFrame | None = None) -> DataFrame:
+    """When new trip files have arrived: ingest them, train, evaluate, gate and promote a pass to Staging.
+
+    ``landing`` is the stream of arriving trip files (by default the folder's
+    trips table read as a stream); ``work`` holds the ingested feed, its
+    checkpoint, models, registry and results across daily runs.
+    """
+    from headway.sources.tables import read_stream_table
+    from headway.streaming.ingest import ingest_trips
+
+    work = work or new_run_dir(spark, "daily")
+    landing = landing if landing is not None else read_stream_table(spark, folder, "trips")
+    new_data = ingest_trips(landing, f"{work}/feed/trips", f"{work}/feed/checkpoint")
+    schema = ("new_data boolean, model_name string, model_version bigint, n_test bigint, mae double, "
+              "rmse double, r2 double, passed boolean, stage string")
+    if not new_data:
+        return spark.createDataFrame([(False, None, None, None, None, None, None, None, None)], schema)
+    trips = spark.read.parquet(f"{work}/feed/trips")
+    out = train_trip_model_job(spark, folder, f"{work}/runs/{uuid.uuid4().hex[:8]}", registry_root=f"{work}/registry",
+                               trips=trips)
+    model_store = out.model_path.rsplit("/", 2)[0]
+    ev = evaluate_version(spark, model_store, out.registry_path, out.splits_path, f"{work}/results",
+                          out.model.name, out.model.version).first()
+    promoted = bool(ev["passed"]) and promote_version(spark, out.registry_path, out.model.name, out.model.version)
+    stage = registry.STAGING if promoted else registry.NO_STAGE
+    n_test = out.summary.first()["n_test"]
+    return spark.createDataFrame(
+        [(True, out.model.name, out.model.version, n_test, ev["mae"], ev["rmse"], ev["r2"], bool(ev["passed"]), stage)], schema
+    )

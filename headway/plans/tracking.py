@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators import tracking
+from headway.operators.metrics import regression_metrics
+from headway.session import new_run_dir
+from headway.sources.sinks import append_table
 from headway.sources.tables import read_table
+from headway.plans.evaluation import REGRESSION_METRICS_SQL
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +68,12 @@ SELECT e.run_id, e.model_name, e.model_version, w.mae, w.rmse, w.r2,
 FROM e LEFT JOIN w USING (run_id)
 """
 
+_RUN_LOG_APPEND_TEMPLATE = """
+SELECT run_id, key, value, CAST(0 AS BIGINT) AS step FROM (
+  UNPIVOT (""" + "{REGRESSION}" + """) ON mae, rmse, r2, mape INTO NAME key VALUE value)
+WHERE value IS NOT NULL
+"""
+
 EARLY_STOPPING_SQL = """
 WITH s AS (
   SELECT run_id, step, loss FROM (
@@ -78,3 +91,28 @@ SELECT w.run_id, arg_min(w.step, w.loss) FILTER (WHERE w.improve) AS best_step,
 FROM w JOIN st USING (run_id) WHERE w.step <= COALESCE(st.stop, st.last)
 GROUP BY w.run_id, st.stop, st.last
 """
+
+
+def run_log_append(spark: SparkSession, folder: str, tracking_root: str | None = None) -> DataFrame:
+    """Measure every run's stored predictions and append the metrics to the run log as step-0 values.
+
+    The wide per-run metrics are unpivoted into (run_id, key, value, step,
+    timestamp) rows and appended in one write; returns the appended rows.
+    """
+    root = tracking_root or f"{new_run_dir(spark, 'run-log')}/tracking"
+    at_ms = int(time.time() * 1000)
+    keys = ["mae", "rmse", "r2", "mape"]
+    wide = regression_metrics(read_table(spark, folder, "eval_predictions"), ["run_id"])
+    rows = wide.unpivot("run_id", keys, "key", "value").where(F.col("value").isNotNull()).select(
+        "run_id", "key", "value", F.lit(0).cast("bigint").alias("step"), F.lit(at_ms).cast("bigint").alias("timestamp")
+    )
+    path = f"{root}/run_metrics"
+    append_table(rows, path)
+    return spark.read.parquet(path).where(F.col("timestamp") == at_ms).select("run_id", "key", "value", "step")
+
+
+def _run_log_sql() -> str:
+    return _RUN_LOG_APPEND_TEMPLATE.replace("{REGRESSION}", f"SELECT run_id, mae, rmse, r2, mape FROM ({REGRESSION_METRICS_SQL})")
+
+
+RUN_LOG_APPEND_SQL = _run_log_sql()

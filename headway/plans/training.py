@@ -271,3 +271,82 @@ def daily_train_evaluate_promote(spark: SparkSession, folder: str, work: str | N
     return spark.createDataFrame(
         [(True, out.model.name, out.model.version, n_test, ev["mae"], ev["rmse"], ev["r2"], bool(ev["passed"]), stage)], schema
     )
+
+
+def _uniform_sql(seed: int, purpose: str, key: str) -> str:
+    return (f"((('0x' || substr(md5('{seed}:{purpose}:' || {key}), 1, 15))::BIGINT)::DOUBLE + 0.5) "
+            f"/ 1152921504606846976.0")
+
+
+def _normal_sql(seed: int, purpose: str, key: str, mean: float, sd: float) -> str:
+    u1, u2 = _uniform_sql(seed, f"{purpose}/u1", key), _uniform_sql(seed, f"{purpose}/u2", key)
+    return f"({mean} + {sd} * sqrt(-2.0 * ln({u1})) * cos(2.0 * pi() * {u2}))"
+
+
+def _clip_sql(x: str, lo: float, hi: float) -> str:
+    return f"(CASE WHEN {x} < {lo} THEN {lo} WHEN {x} > {hi} THEN {hi} ELSE {x} END)"
+
+
+def synthetic_columns_sql(seed: int = 42) -> str:
+    """The seeded columns of every joined trip in DuckDB SQL, from the same keyed md5 draws."""
+    from headway.functions.hashing import poisson_cdf
+    from headway.operators import features as fx
+
+    cdf = ", ".join(repr(c) for c in poisson_cdf(fx.PASSENGER_MEAN))
+    u = _uniform_sql(seed, "passenger_count", "trip_id")
+    duration = _clip_sql(_normal_sql(seed, "duration_min", "trip_id", fx.DURATION_MEAN, fx.DURATION_SD), *fx.DURATION_RANGE)
+    distance = _clip_sql(_normal_sql(seed, "distance_km", "trip_id", fx.DISTANCE_MEAN, fx.DISTANCE_SD), *fx.DISTANCE_RANGE)
+    poisson = f"len(list_filter([{cdf}], lambda c: c < {u}))"
+    passengers = _clip_sql(poisson, *fx.PASSENGER_RANGE)
+    return f"""
+SELECT trip_id, duration_min, distance_km, passenger_count, distance_km / (duration_min / 60.0) AS speed_kmh,
+  route_type_code
+FROM (SELECT j.trip_id, {duration} AS duration_min, {distance} AS distance_km, CAST({passengers} AS INTEGER) AS passenger_count,
+        j.route_type_code
+      FROM ({feed.CATEGORY_CODES_SQL}) j)
+"""
+
+
+SYNTHETIC_COLUMNS_SQL = f"""
+SELECT trip_id, duration_min, distance_km, passenger_count, speed_kmh FROM ({synthetic_columns_sql()})
+"""
+
+TRIP_FEATURES_SQL = f"""
+SELECT trip_id, duration_min AS label, distance_km, CAST(passenger_count AS DOUBLE) AS passenger_count, speed_kmh,
+  CAST(route_type_code AS DOUBLE) AS route_type_code
+FROM ({synthetic_columns_sql()})
+"""
+
+# Rank by (keyed hash, trip_id): ceil(0.2 n) test rows first, then floor(0.8 m) train rows, then validation.
+_RANKED_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY ('0x' || substr(md5('42:split:' || trip_id), 1, 15))::BIGINT, trip_id) - 1 AS rk,
+  (count(*) OVER () * 2 + 9) // 10 AS n_test, count(*) OVER () AS n
+FROM ({TRIP_FEATURES_SQL})
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT trip_id, CASE WHEN rk < n_test THEN 'test' ELSE 'train' END AS split FROM ({_RANKED_SQL})
+"""
+
+VALIDATION_SPLIT_SQL = f"""
+SELECT trip_id, CASE WHEN rk < n_test THEN 'test' WHEN rk < n_test + ((n - n_test) * 8) // 10 THEN 'train'
+  ELSE 'validation' END AS split
+FROM ({_RANKED_SQL})
+"""
+
+WRITE_TRIP_SPLITS_SQL = f"""
+SELECT f.trip_id, s.split, f.label, f.distance_km, f.passenger_count, f.speed_kmh, f.route_type_code
+FROM ({TRIP_FEATURES_SQL}) f JOIN ({VALIDATION_SPLIT_SQL}) s USING (trip_id)
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH t AS ({WRITE_TRIP_SPLITS_SQL}),
+s AS (SELECT avg(distance_km) AS m1, COALESCE(NULLIF(stddev_pop(distance_km), 0), 1) AS s1,
+        avg(passenger_count) AS m2, COALESCE(NULLIF(stddev_pop(passenger_count), 0), 1) AS s2,
+        avg(speed_kmh) AS m3, COALESCE(NULLIF(stddev_pop(speed_kmh), 0), 1) AS s3,
+        avg(route_type_code) AS m4, COALESCE(NULLIF(stddev_pop(route_type_code), 0), 1) AS s4
+      FROM t WHERE split = 'train')
+SELECT t.trip_id, t.split, t.label, (t.distance_km - m1) / s1 AS distance_km, (t.passenger_count - m2) / s2 AS passenger_count,
+  (t.speed_kmh - m3) / s3 AS speed_kmh, (t.route_type_code - m4) / s4 AS route_type_code
+FROM t, s
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("run_compare", tracking.run_compare, tracking.RUN_COMPARE_SQL),
     ("quality_gate", tracking.quality_gate, tracking.QUALITY_GATE_SQL),
     ("early_stopping", tracking.early_stopping, tracking.EARLY_STOPPING_SQL),
+    ("run_log_append", tracking.run_log_append, tracking.RUN_LOG_APPEND_SQL),
     ("resolve_version", registry.resolve_version, registry.RESOLVE_VERSION_SQL),
     ("previous_version", registry.previous_version, registry.PREVIOUS_VERSION_SQL),
     ("promote_to_staging", registry.promote_to_staging, registry.PROMOTE_TO_STAGING_SQL),

@@ -9,6 +9,7 @@ from headway.operators import splits
 from headway.operators.features import synthetic_columns
 from headway.operators.scaling import apply_scaler, fit_scaler
 from headway.plans import training
+from tests.duck import assert_same
 
 
 def test_synthetic_columns_are_keyed_and_distributed(spark):
@@ -101,3 +102,16 @@ def test_train_trip_model_passes_acceptance(spark, sf001):
     assert (out.n_train, out.n_validation, out.n_test) == (704, 176, 220)
     assert out.r2 >= 0.8 and out.mae <= 5 and out.rmse <= 7
     assert 1 <= out.epochs <= 50
+
+
+
+
+
+@pytest.mark.parametrize("name", ["synthetic", "features_table", "train_test_split", "validation_split",
+                                  "write_trip_splits", "standard_scale"])
+def test_feature_jobs_match_sql(spark, sf001, odd, name):
+    sql = {"synthetic": training.SYNTHETIC_COLUMNS_SQL, "features_table": training.TRIP_FEATURES_SQL,
+           "train_test_split": training.TRAIN_TEST_SPLIT_SQL, "validation_split": training.VALIDATION_SPLIT_SQL,
+           "write_trip_splits": training.WRITE_TRIP_SPLITS_SQL, "standard_scale": training.STANDARD_SCALE_SQL}[name]
+    for folder in (sf001, odd):
+        assert_same(getattr(training, name)(spark, folder), folder, sql)

@@ -34,7 +34,7 @@ def feedback_join(serving_log: DataFrame, feedback: DataFrame) -> DataFrame:
     Both sides are reduced per prediction_id before the join, so the join
     shuffles one row per id on each side and reuses that partitioning.
     """
-    served = distinct_predictions(serving_log).select(*SERVED_COLUMNS)
+    served = distinct_predictions(serving_log, SERVED_COLUMNS)
     out = served.join(latest_feedback(feedback), on="prediction_id", how="left")
     return out.select(*SERVED_COLUMNS, "actual_value", "feedback_at",
                       F.coalesce(F.col("n_feedback"), F.lit(0)).cast("bigint").alias("n_feedback"))

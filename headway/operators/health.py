@@ -18,9 +18,20 @@ LATENCY_BUCKETS_S = [0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0,
 HEALTH_COLUMNS = ["model_name", "model_version", "window_start", "window_end", "request_count", "error_rate", "latency_p95_ms"]
 
 
-def distinct_predictions(log: DataFrame) -> DataFrame:
-    """One row per prediction_id (redelivered copies are identical)."""
-    return log.dropDuplicates(["prediction_id"])
+LOG_COLUMNS = ["prediction_id", "ts", "model_name", "model_version", "latency_ms", "status"]
+
+
+def distinct_predictions(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per prediction_id, keeping the given columns (default: those health needs).
+
+    Redelivered copies are identical, so a distinct over the projected columns
+    is one row per prediction; it runs as a hash aggregate on all columns
+    instead of a sort-based first() per column.
+    """
+    cols = columns or LOG_COLUMNS
+    if "prediction_id" not in cols:
+        cols = ["prediction_id", *cols]
+    return log.select(*cols).distinct()
 
 
 def health_windows(log: DataFrame, window: str = "1 hour", slide: str | None = None,

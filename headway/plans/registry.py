@@ -39,10 +39,11 @@ def apply_registry_transitions(spark: SparkSession, versions: DataFrame, transit
     Returns (name, version, current_stage, changed) of the merged registry.
     A second run with the same transitions publishes nothing new.
     """
+    old = versions.select("name", "version", F.col("current_stage").alias("_old"))
     merged = registry.apply_transitions(versions, transitions).cache()
-    write_registry(merged.drop("changed"), registry_root)
-    out = merged.select("name", "version", "current_stage", "changed")
-    return out
+    moved = merged.join(old, on=["name", "version"]).where(F.col("changed") & (F.col("current_stage") != F.col("_old")))
+    write_registry(merged.drop("changed"), registry_root, changed=not moved.isEmpty())
+    return merged.select("name", "version", "current_stage", "changed")
 
 
 def registry_apply_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +55,7 @@ def registry_apply_transitions(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "registry")
     store = f"{root}/model_versions"
     write_registry(versions, store)
-    current = read_registry(spark, store)
-    return apply_registry_transitions(spark, current, transitions, store)
+    return apply_registry_transitions(spark, read_registry(spark, store), transitions, store)
 
 
 RESOLVE_VERSION_SQL = """

@@ -100,7 +100,7 @@ def register_version(spark: SparkSession, registry_root: str, name: str, run_id:
         "last_updated_timestamp bigint, description string",
     )
     merged = row if current is None else current.unionByName(row, allowMissingColumns=True)
-    write_registry(merged, registry_root)
+    write_registry(merged, registry_root, changed=True)
     return version
 
 
@@ -237,7 +237,7 @@ def promote_version(spark: SparkSession, registry_root: str, name: str, version:
         "name", "version", F.lit(registry.NO_STAGE).alias("from_stage"), F.lit(target_stage).alias("to_stage"))
     if move.isEmpty():
         return False
-    write_registry(registry.apply_transitions(versions, move).drop("changed"), registry_root)
+    write_registry(registry.apply_transitions(versions, move).drop("changed"), registry_root, changed=True)
     return True
 
 

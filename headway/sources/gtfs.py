@@ -3,6 +3,8 @@
 Every feed column arrives as text. Typing is one projection per table: empty
 fields and the literal text NULL become SQL NULL, codes become integers or
 booleans, dates are parsed strictly, and exact repeated rows count once.
+Rows that share a key are exact copies, so one distinct over the typed row
+gives one row per key, as a hash aggregate.
 """
 
 from __future__ import annotations
@@ -55,7 +57,7 @@ def typed_routes(raw: DataFrame) -> DataFrame:
             strict_int("route_type").alias("route_type"),
         )
         .where(F.col("route_id").isNotNull())
-        .dropDuplicates(["route_id"])
+        .distinct()
     )
 
 
@@ -72,14 +74,14 @@ def typed_trips(raw: DataFrame) -> DataFrame:
             F.when(d == "0", F.lit(0)).when(d == "1", F.lit(1)).cast("int").alias("direction_id"),
         )
         .where(F.col("trip_id").isNotNull())
-        .dropDuplicates(["trip_id"])
+        .distinct()
     )
 
 
 def typed_agency(raw: DataFrame) -> DataFrame:
     """Agencies with empty or NULL text as NULL; nothing trimmed or re-cased."""
     a = by_name(raw, AGENCY_COLUMNS)
-    return a.select(*[blank_to_null(c).alias(c) for c in AGENCY_COLUMNS]).dropDuplicates(["agency_id"])
+    return a.select(*[blank_to_null(c).alias(c) for c in AGENCY_COLUMNS]).distinct()
 
 
 def _flag(c: str):
@@ -104,4 +106,4 @@ def typed_calendar(raw: DataFrame) -> DataFrame:
     for name in [*WEEKDAYS, "start_date", "end_date"]:
         complete = complete & F.col(name).isNotNull()
     valid = F.coalesce(complete & (F.col("start_date") <= F.col("end_date")), F.lit(False))
-    return typed.withColumn("valid", valid).dropDuplicates(["service_id"])
+    return typed.withColumn("valid", valid).distinct()

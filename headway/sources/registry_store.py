@@ -39,16 +39,21 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(root).where(F.col("snapshot") == sid).drop("snapshot")
 
 
-def write_registry(registry: DataFrame, root: str) -> int | None:
-    """Publish a registry as the next snapshot; returns its id, or None when nothing changed."""
+def write_registry(registry: DataFrame, root: str, changed: bool | None = None) -> int | None:
+    """Publish a registry as the next snapshot; returns its id, or None when nothing changed.
+
+    ``changed`` tells whether the registry differs from the current snapshot;
+    when it is not given the two are compared.
+    """
     spark = registry.sparkSession
-    current = read_registry(spark, root)
+    sid = current_snapshot_id(spark, root)
     cols = [c for c in REGISTRY_COLUMNS if c in registry.columns]
-    if current is not None:
+    if sid is not None and changed is None:
+        current = spark.read.parquet(root).where(F.col("snapshot") == sid).select(*cols)
         a = registry.select(*cols)
-        b = current.select(*cols)
-        if a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty():
-            return None
-    sid = (current_snapshot_id(spark, root) or 0) + 1
+        changed = not (a.exceptAll(current).isEmpty() and current.exceptAll(a).isEmpty())
+    if sid is not None and not changed:
+        return None
+    sid = (sid or 0) + 1
     registry.select(*cols).withColumn("snapshot", F.lit(sid)).write.mode("append").partitionBy("snapshot").parquet(root)
     return sid

@@ -96,3 +96,23 @@ def test_early_stopping_patience(spark):
     assert (r.best_step, r.best_loss, r.stop_step, r.stopped_early, r.epochs) == (1, 0.8, 6, True, 7)
     n = got["nan"]
     assert (n.best_step, n.best_loss, n.stop_step, n.stopped_early, n.epochs) == (1, 2.0, 1, False, 2)
+
+
+def test_registry_merge_is_atomic_and_idempotent(spark, tmp_path):
+    from headway.plans.registry import apply_registry_transitions
+    from headway.sources.registry_store import current_snapshot_id, read_registry, write_registry
+    v = spark.createDataFrame(
+        [("m", 1, "Archived", None, 1, 1, None), ("m", 2, "Production", None, 2, 2, None), ("m", 3, "None", None, 3, 3, None)],
+        "name string, version bigint, current_stage string, run_id string, creation_timestamp bigint, "
+        "last_updated_timestamp bigint, description string")
+    root = str(tmp_path / "registry")
+    write_registry(v, root)
+    t = spark.createDataFrame([("m", 2, "Production", "Archived"), ("m", 1, "Archived", "Production"), ("m", 3, "None", "Staging")],
+                              "name string, version bigint, from_stage string, to_stage string")
+    out = {r.version: (r.current_stage, r.changed) for r in apply_registry_transitions(spark, read_registry(spark, root), t, root).collect()}
+    assert out == {1: ("Production", True), 2: ("Archived", True), 3: ("Staging", True)}
+    assert current_snapshot_id(spark, root) == 2
+    apply_registry_transitions(spark, read_registry(spark, root), t, root).collect()
+    assert current_snapshot_id(spark, root) == 2
+    stages = {r.version: r.current_stage for r in read_registry(spark, root).collect()}
+    assert stages == {1: "Production", 2: "Archived", 3: "Staging"}

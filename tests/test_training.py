@@ -115,3 +115,37 @@ def test_feature_jobs_match_sql(spark, sf001, odd, name):
            "write_trip_splits": training.WRITE_TRIP_SPLITS_SQL, "standard_scale": training.STANDARD_SCALE_SQL}[name]
     for folder in (sf001, odd):
         assert_same(getattr(training, name)(spark, folder), folder, sql)
+
+
+def _toy_rows(spark, n=400):
+    import random
+    rnd = random.Random(3)
+    rows = []
+    for i in range(n):
+        a, b = rnd.uniform(-1, 1), rnd.uniform(-1, 1)
+        rows.append((f"t{i}", "validation" if i % 5 == 0 else "train", a, b, 3 * a - 2 * b + 10))
+    return spark.createDataFrame(rows, "trip_id string, split string, a double, b double, label double")
+
+
+def test_one_task_path_equals_per_epoch_rounds(spark):
+    from headway.model.training import TrainConfig, fit
+    rows = _toy_rows(spark)
+    base = dict(hidden=(8,), dropout=(0.1,), max_epochs=6, patience=2, seed=1)
+    a = fit(rows, ["a", "b"], config=TrainConfig(**base))
+    b = fit(rows, ["a", "b"], config=TrainConfig(**base, one_task_for_one_shard=False))
+    assert a.epochs == b.epochs and np.allclose(a.params, b.params)
+    assert [round(h["val_loss"], 9) for h in a.history] == [round(h["val_loss"], 9) for h in b.history]
+
+
+def test_sharded_training_averages_and_learns(spark):
+    from headway.model.training import TrainConfig, fit
+    rows = _toy_rows(spark, 800)
+    cfg = TrainConfig(hidden=(16,), dropout=(0.0,), max_epochs=30, patience=5, seed=2, shard_rows=200)
+    r = fit(rows, ["a", "b"], config=cfg)
+    assert r.n_shards == 4
+    assert min(h["val_loss"] for h in r.history) < r.history[0]["val_loss"] / 3
+    cfg2 = TrainConfig(hidden=(16,), dropout=(0.0,), max_epochs=3, patience=5, seed=2, shard_rows=200,
+                       driver_average_shards=1)
+    r1 = fit(rows, ["a", "b"], config=TrainConfig(**{**cfg2.__dict__, "driver_average_shards": 16}))
+    r2 = fit(rows, ["a", "b"], config=cfg2)
+    assert np.allclose(r1.params, r2.params)

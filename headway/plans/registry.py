@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +23,41 @@ def previous_version(spark: SparkSession, folder: str) -> DataFrame:
     return registry.previous_version(read_table(spark, folder, "model_versions"))
 
 
-def rollback_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def computed_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
     decisions = health.rollback_decision(batch_health_windows(spark, folder))
     targets = registry.previous_version(read_table(spark, folder, "model_versions"))
     return registry.rollback_transitions(decisions, targets)
 
 
-def promote_to_staging(spark: SparkSession, folder: str, target_stage: str = registry.STAGING) -> DataFrame:
+def computed_promotions(spark: SparkSession, folder: str, target_stage: str = registry.STAGING) -> DataFrame:
     runs = read_table(spark, folder, "runs")
     gate = tracking.quality_gate(runs, read_table(spark, folder, "run_metrics"))
     return registry.promote_to_staging(gate, runs, read_table(spark, folder, "model_versions"), target_stage)
 
 
+def publish_transitions(spark: SparkSession, folder: str, transitions: DataFrame, label: str) -> DataFrame:
+    """Apply transitions to a registry snapshot in one write; returns the transitions applied."""
+    store = f"{new_run_dir(spark, label)}/model_versions"
+    write_registry(read_table(spark, folder, "model_versions"), store)
+    applied = transitions.cache()
+    apply_registry_transitions(spark, read_registry(spark, store), applied, store).count()
+    return applied
+
+
+def rollback_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll back unhealthy live versions: both stage changes of each model in one registry write,
+    and one report line per rollback with its reason."""
+    applied = publish_transitions(spark, folder, computed_rollbacks(spark, folder), "rollback")
+    for r in applied.where(F.col("to_stage") == registry.ARCHIVED).collect():
+        log.warning("rolled back %s version %s (%s, window ending %s)", r["name"], r["version"], r["reason"], r["window_end"])
+    return applied
+
+
+def promote_to_staging(spark: SparkSession, folder: str, target_stage: str = registry.STAGING) -> DataFrame:
+    """Promote versions whose deciding evaluation passed, writing the transitions to the registry."""
+    return publish_transitions(spark, folder, computed_promotions(spark, folder, target_stage), "promote")
+
+
 def apply_registry_transitions(spark: SparkSession, versions: DataFrame, transitions: DataFrame, registry_root: str) -> DataFrame:
     """Merge transitions into the registry and publish the result as one snapshot.
 
@@ -49,8 +74,8 @@ def apply_registry_transitions(spark: SparkSession, versions: DataFrame, transit
 def registry_apply_transitions(spark: SparkSession, folder: str) -> DataFrame:
     versions = read_table(spark, folder, "model_versions")
     cols = registry.TRANSITION_COLUMNS
-    transitions = promote_to_staging(spark, folder).select(*cols).unionByName(
-        rollback_transitions(spark, folder).select(*cols)
+    transitions = computed_promotions(spark, folder).select(*cols).unionByName(
+        computed_rollbacks(spark, folder).select(*cols)
     )
     root = new_run_dir(spark, "registry")
     store = f"{root}/model_versions"
@@ -58,6 +83,8 @@ def registry_apply_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return apply_registry_transitions(spark, read_registry(spark, store), transitions, store)
 
 
+log = logging.getLogger(__name__)
+
 RESOLVE_VERSION_SQL = """
 SELECT name, COALESCE(max(version) FILTER (WHERE current_stage = 'Production'), max(version)) AS version,
   CASE WHEN max(version) FILTER (WHERE current_stage = 'Production') IS NOT NULL THEN 'Production'

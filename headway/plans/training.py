@@ -71,9 +71,17 @@ def write_trip_splits(spark: SparkSession, folder: str, path: str | None = None,
     return store_splits(feats, split, path or f"{new_run_dir(spark, 'splits')}/trip_splits")
 
 
+def store_scaler(spark: SparkSession, scaler: dict[str, tuple[float, float]], path: str) -> None:
+    """Keep the fitted figures as a small table (feature, mean, deviation) beside the model."""
+    rows = [(f, float(m), float(s)) for f, (m, s) in scaler.items()]
+    spark.createDataFrame(rows, "feature string, mean double, deviation double").coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
-    table = write_trip_splits(spark, folder)
+    work = new_run_dir(spark, "scale")
+    table = write_trip_splits(spark, folder, f"{work}/trip_splits")
     scaler = fit_scaler(table.where(F.col("split") == "train"), FEATURES)
+    store_scaler(spark, scaler, f"{work}/scaler")
     return apply_scaler(table, scaler).select(*SPLIT_COLUMNS)
 
 
@@ -118,6 +126,7 @@ def train_trip_model_job(spark: SparkSession, folder: str, work: str, model_name
     splits_path = f"{work}/trip_splits"
     table = store_splits(feats, split, splits_path)
     scaler = fit_scaler(table.where(F.col("split") == "train"), FEATURES)
+    store_scaler(spark, scaler, f"{work}/scaler")
     scaled = apply_scaler(table, scaler)
     result = trainer.fit(scaled, FEATURES, LABEL, "split", "trip_id", config)
     code_rows = [[r["route_type"], r["route_type_code"]] for r in codes.collect()]

@@ -60,13 +60,13 @@ WHERE NULLIF(NULLIF(route_id, ''), 'NULL') IS NOT NULL
 
 TYPED_TRIPS_SQL = r"""
 SELECT DISTINCT
-  NULLIF(NULLIF(trip_id, ''), 'NULL') AS trip_id,
+  NULLIF(trip_id, '') AS trip_id,
   NULLIF(NULLIF(route_id, ''), 'NULL') AS route_id,
   NULLIF(NULLIF(service_id, ''), 'NULL') AS service_id,
   NULLIF(NULLIF(shape_id, ''), 'NULL') AS shape_id,
   CASE trim(direction_id) WHEN '0' THEN 0 WHEN '1' THEN 1 END AS direction_id
 FROM trips
-WHERE NULLIF(NULLIF(trip_id, ''), 'NULL') IS NOT NULL
+WHERE NULLIF(trip_id, '') IS NOT NULL
 """
 
 TYPED_AGENCY_SQL = r"""

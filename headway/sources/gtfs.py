@@ -62,12 +62,15 @@ def typed_routes(raw: DataFrame) -> DataFrame:
 
 
 def typed_trips(raw: DataFrame) -> DataFrame:
-    """One row per trip_id; direction_id is 0 or 1 when the trimmed field says so."""
+    """One row per trip_id; direction_id is 0 or 1 when the trimmed field says so.
+
+    An empty trip_id drops the row; the other text fields read empty or NULL as null.
+    """
     t = by_name(raw, TRIP_COLUMNS)
     d = F.trim(F.col("direction_id"))
     return (
         t.select(
-            blank_to_null("trip_id").alias("trip_id"),
+            F.when(F.col("trip_id") != "", F.col("trip_id")).alias("trip_id"),
             blank_to_null("route_id").alias("route_id"),
             blank_to_null("service_id").alias("service_id"),
             blank_to_null("shape_id").alias("shape_id"),

@@ -110,3 +110,21 @@ def typed_calendar(raw: DataFrame) -> DataFrame:
         complete = complete & F.col(name).isNotNull()
     valid = F.coalesce(complete & (F.col("start_date") <= F.col("end_date")), F.lit(False))
     return typed.withColumn("valid", valid).distinct()
+
+
+TYPERS = {"routes": typed_routes, "trips": typed_trips, "agency": typed_agency, "calendar": typed_calendar}
+
+
+def read_feed_folder(spark: SparkSession, folder: str, tables: list[str] | None = None) -> dict[str, DataFrame]:
+    """Typed tables of a GTFS feed folder of ``<table>.txt`` files.
+
+    Tables with a typed schema (routes, trips, agency, calendar) are typed;
+    any other requested file (stops, stop_times, fares) is returned as text
+    columns bound by header name.
+    """
+    tables = tables or list(TYPERS)
+    out = {}
+    for name in tables:
+        raw = read_feed_file(spark, f"{folder.rstrip('/')}/{name}.txt")
+        out[name] = TYPERS[name](raw) if name in TYPERS else raw
+    return out

@@ -59,3 +59,11 @@ def test_ab_assign_is_stable_and_balanced(spark):
     assert abs(share - 0.5) <= 4 * (0.25 / 20000) ** 0.5
     only = ab.ab_assign(units, weights={"control": 0.0, "treatment": 1.0})
     assert {r.arm for r in only.collect()} == {"treatment"}
+
+
+def test_stack_predictions_by_name(spark):
+    a = spark.createDataFrame([("r1", "t", 1.0, 2.0)], "run_id string, trip_id string, actual double, predicted double")
+    b = spark.createDataFrame([(3.0, "r2", "t", 4.0, "x")], "predicted double, run_id string, trip_id string, actual double, extra string")
+    out = ab.stack_predictions([a, b, a])
+    rows = sorted((r.run_id, r.actual, r.predicted, r.extra) for r in out.collect())
+    assert rows == [("r1", 1.0, 2.0, None), ("r1", 1.0, 2.0, None), ("r2", 4.0, 3.0, "x")]

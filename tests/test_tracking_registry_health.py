@@ -116,3 +116,11 @@ def test_registry_merge_is_atomic_and_idempotent(spark, tmp_path):
     assert current_snapshot_id(spark, root) == 2
     stages = {r.version: r.current_stage for r in read_registry(spark, root).collect()}
     assert stages == {1: "Production", 2: "Archived", 3: "Staging"}
+
+
+def test_previous_version_literal_mode(spark):
+    v = _versions(spark, [("a", 10, "Production"), ("a", 9, "Archived"), ("a", 2, "Archived"),
+                          ("b", 2, "Archived"), ("b", 1, "Production"), ("c", 1, "Production")])
+    got = {r.name: (r.live_version, r.target_version) for r in reg_ops.previous_version(v, mode="literal").collect()}
+    # After a rollback the literal rule can name the live version itself (1 for b).
+    assert got == {"a": (10, 9), "b": (1, 1), "c": (1, None)}

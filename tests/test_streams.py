@@ -123,3 +123,34 @@ def test_stream_rollback_matches_replay(spark, sf001, min_requests):
     assert got == want
     if min_requests == 3:
         assert len(want) > 0
+
+
+def test_ingest_resumes_without_repeats(spark, sf001, tmp_path):
+    from headway.plans import feed
+    from headway.streaming.ingest import ingest_trips
+    trips = read_table(spark, sf001, "trips")
+    land, table, ckpt = str(tmp_path / "land"), str(tmp_path / "trips"), str(tmp_path / "ckpt")
+    parts = trips.randomSplit([0.4, 0.3, 0.3], seed=5)
+    # The last file repeats rows of the first, as a re-sent delivery would.
+    parts[2] = parts[2].unionByName(parts[0].limit(20))
+    news = []
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{land}/batch={i}")
+        stream = spark.readStream.schema(trips.schema).parquet(f"{land}/*")
+        news.append(ingest_trips(stream, table, ckpt))
+    stream = spark.readStream.schema(trips.schema).parquet(f"{land}/*")
+    news.append(ingest_trips(stream, table, ckpt))
+    assert news == [True, True, True, False]
+    out = spark.read.parquet(table)
+    assert out.count() == out.select("trip_id").distinct().count()
+    assert_same(out.select("trip_id", "route_id", "service_id", "shape_id", "direction_id"), sf001, feed.TYPED_TRIPS_SQL)
+
+
+def test_daily_job_trains_only_on_new_data(spark, sf0001, tmp_path):
+    from headway.plans import training
+    work = str(tmp_path / "daily")
+    first = training.daily_train_evaluate_promote(spark, sf0001, work).first()
+    assert first.new_data and first.model_name == "eta-core" and first.model_version is not None
+    assert first.stage == ("Staging" if first.passed else "None")
+    second = training.daily_train_evaluate_promote(spark, sf0001, work).first()
+    assert not second.new_data and second.model_version is None

@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    spark-submit -m headway <module.job> <tables folder> <output folder>
+    spark-submit --py-files headway.zip headway/__main__.py <module.job> <tables folder> <output folder>
     python -m headway experiments.ab_report /data/tables /data/out/ab_report
 
 ``module.job`` names a function of ``headway.plans`` taking a session and a

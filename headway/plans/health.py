@@ -10,9 +10,25 @@ from headway.operators import health
 from headway.sources.tables import read_table
 
 
+def serving_log(spark: SparkSession, folder: str, since=None, until=None) -> DataFrame:
+    """The prediction log, optionally limited to event times in [since, until).
+
+    The bounds are plain column predicates, so they reach the Parquet scan as
+    pushed filters and skip row groups (and partitions of a table partitioned
+    by date) outside the range.
+    """
+    log = read_table(spark, folder, "serving_log")
+    if since is not None:
+        log = log.where(F.col("ts") >= F.lit(since).cast("timestamp"))
+    if until is not None:
+        log = log.where(F.col("ts") < F.lit(until).cast("timestamp"))
+    return log
+
+
 def batch_health_windows(spark: SparkSession, folder: str, window: str = "1 hour", slide: str | None = None,
-                         approx_accuracy: int | None = None) -> DataFrame:
-    log = health.distinct_predictions(read_table(spark, folder, "serving_log"))
+                         approx_accuracy: int | None = None, since=None, until=None) -> DataFrame:
+    """Health windows of the whole log, or of windows starting in [since, until) when bounds are given."""
+    log = health.distinct_predictions(serving_log(spark, folder, since, until))
     return health.health_windows(log, window, slide, approx_accuracy)
 
 

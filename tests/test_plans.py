@@ -44,3 +44,12 @@ def test_plan_is_jvm_side_and_parallel(spark, sf001, name, job):
             # Only aggregated rows may meet in one partition: partial global aggregates
             # or the distinct values of a categorical column.
             assert "HashAggregate" in child, f"{name}: {child.strip()}"
+
+
+def test_time_range_reaches_the_scan(spark, sf001):
+    import datetime as dt
+    from headway.plans import health as health_plans
+    df = health_plans.batch_health_windows(spark, sf001, since=dt.datetime(2026, 4, 1), until=dt.datetime(2026, 4, 2))
+    plan = "\n".join(_plan(df))
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(ts" in plan and "LessThan(ts" in plan
+    assert df.agg({"window_start": "min"}).first()[0] >= dt.datetime(2026, 4, 1)

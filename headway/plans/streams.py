@@ -50,7 +50,8 @@ def feedback_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feedback_join(spark: SparkSession, folder: str) -> DataFrame:
     work = new_run_dir(spark, "feedback-join")
     return feedback.stream_feedback_join(read_stream_table(spark, folder, "serving_log"),
-                                         read_stream_table(spark, folder, "feedback"), f"{work}/joined", f"{work}/checkpoint")
+                                         read_stream_table(spark, folder, "feedback"), read_table(spark, folder, "serving_log"),
+                                         f"{work}/joined", f"{work}/checkpoint")
 
 
 def incremental_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,36 +58,62 @@ def feedback_latest_upsert(stream: DataFrame, log_path: str, checkpoint: str) ->
     return latest_per_key(log, ["prediction_id"], order).select("prediction_id", "actual_value", "received_at")
 
 
-def stream_feedback_join(served: DataFrame, feedback: DataFrame, log_path: str, checkpoint: str) -> DataFrame:
-    """The prediction log and feedback as one keyed stream, aggregated per prediction_id.
+MATCH_HORIZON_DAYS = 60
 
-    Both streams are projected to one schema and unioned; a streaming
-    aggregate per prediction_id keeps the served columns, the latest feedback
-    and the feedback count, so a match is made whichever side arrives first.
-    Updated rows go to the epoch upsert log.
+
+def stream_feedback_join(served: DataFrame, feedback: DataFrame, served_table: DataFrame, log_path: str,
+                         checkpoint: str, lateness: str = "49 hours", horizon_days: int = MATCH_HORIZON_DAYS) -> DataFrame:
+    """The prediction log and feedback joined as two streams, keeping each prediction's latest value.
+
+    A left outer stream-stream join matches a prediction with every feedback
+    row received within ``horizon_days`` of its event time, whichever side
+    arrives first. Both sides carry watermarks, so Spark drops a prediction's
+    join state once no feedback can match it any more, and a feedback row's
+    state once no prediction can: state is bounded by the horizon. Each
+    micro-batch's matches are reduced per prediction_id (latest value, count)
+    and written to an epoch upsert log; partials merge by max and sum, so the
+    result does not depend on batch boundaries. Predictions whose unmatched
+    row is still pending when the input ends get their row from ``served_table``.
     """
-    s = served.select(
-        "prediction_id", F.lit(True).alias("_served"),
-        F.struct(*[F.col(c) for c in fb.SERVED_COLUMNS[1:]]).alias("_row"),
-        F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("double").alias("actual_value"),
+    s = (
+        served.withWatermark("ts", lateness)
+        .dropDuplicates(["prediction_id", "ts"])
+        .select(*fb.SERVED_COLUMNS)
     )
-    f = feedback.select(
-        "prediction_id", F.lit(False).alias("_served"),
-        F.lit(None).cast(s.schema["_row"].dataType).alias("_row"),
-        "received_at", nan_to_null("actual_value").alias("actual_value"),
+    f = feedback.withWatermark("received_at", lateness).select(
+        F.col("prediction_id").alias("_fid"), "received_at", nan_to_null("actual_value").alias("actual_value")
     )
-    merged = s.unionByName(f).groupBy("prediction_id").agg(
-        F.max(F.when(F.col("_served"), F.col("_row"))).alias("_row"),
-        F.max(F.when(~F.col("_served"), F.struct("received_at", "actual_value"))).alias("_l"),
-        F.count_if(~F.col("_served")).alias("n_feedback"),
+    horizon = F.expr(f"INTERVAL {int(horizon_days)} DAYS")
+    cond = (
+        (F.col("prediction_id") == F.col("_fid"))
+        & (F.col("received_at") >= F.col("ts") - horizon)
+        & (F.col("received_at") <= F.col("ts") + horizon)
     )
-    run_available(
-        merged.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, epoch: epoch_upsert(batch, epoch, log_path))
+    joined = s.join(f, cond, "leftOuter")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        part = batch.groupBy("prediction_id").agg(
+            F.max(F.struct(*[F.col(c) for c in fb.SERVED_COLUMNS[1:]])).alias("_row"),
+            F.max(F.when(F.col("_fid").isNotNull(), F.struct("received_at", "actual_value"))).alias("_l"),
+            F.count("_fid").alias("n_feedback"),
+        )
+        epoch_upsert(part, epoch, log_path)
+
+    run_available(joined.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write))
+    spark = served.sparkSession
+    parts = spark.read.parquet(log_path)
+    merged = parts.groupBy("prediction_id").agg(
+        F.max("_row").alias("_row"), F.max("_l").alias("_l"), F.sum("n_feedback").alias("n_feedback")
     )
-    latest = latest_per_key(served.sparkSession.read.parquet(log_path), ["prediction_id"])
-    return latest.where(F.col("_row").isNotNull()).select(
+    out = merged.select(
         "prediction_id", *[F.col(f"_row.{c}").alias(c) for c in fb.SERVED_COLUMNS[1:]],
         F.col("_l.actual_value").alias("actual_value"), F.col("_l.received_at").alias("feedback_at"),
         F.col("n_feedback").cast("bigint").alias("n_feedback"),
     )
+    pending = fb.distinct_predictions(served_table, fb.SERVED_COLUMNS).join(
+        merged.select("prediction_id"), on="prediction_id", how="left_anti"
+    ).select(
+        *fb.SERVED_COLUMNS, F.lit(None).cast("double").alias("actual_value"),
+        F.lit(None).cast("timestamp").alias("feedback_at"), F.lit(0).cast("bigint").alias("n_feedback"),
+    )
+    return out.unionByName(pending)

@@ -154,3 +154,34 @@ def test_daily_job_trains_only_on_new_data(spark, sf0001, tmp_path):
     assert first.stage == ("Staging" if first.passed else "None")
     second = training.daily_train_evaluate_promote(spark, sf0001, work).first()
     assert not second.new_data and second.model_version is None
+
+
+def test_feedback_join_streams_across_restarts(spark, sf001, tmp_path):
+    from headway.plans import serving
+    from headway.streaming.feedback import stream_feedback_join
+    log = read_table(spark, sf001, "serving_log")
+    fbk = read_table(spark, sf001, "feedback")
+    # Both tables land as four files each, in arrival order, one pair per run.
+    log_parts = _land(log, str(tmp_path / "log_staged"), 4)
+    fb_staged = str(tmp_path / "fb_staged")
+    fb_parts = []
+    ordered = fbk.withColumn("_f", F.ntile(4).over(Window.orderBy("received_at")))
+    for i in range(1, 5):
+        p = os.path.join(fb_staged, f"part-{i:03d}")
+        ordered.where(F.col("_f") == i).drop("_f").coalesce(1).write.parquet(p)
+        fb_parts.append(p)
+    log_land, fb_land = str(tmp_path / "log_land"), str(tmp_path / "fb_land")
+    os.makedirs(log_land)
+    os.makedirs(fb_land)
+    out_log, ckpt = str(tmp_path / "joined"), str(tmp_path / "ckpt")
+    for lp, fp in zip(log_parts, fb_parts):
+        for src, dst in ((lp, log_land), (fp, fb_land)):
+            for f in os.listdir(src):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(src, f), os.path.join(dst, os.path.basename(src) + "-" + f))
+        out = stream_feedback_join(
+            spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(log_land),
+            spark.readStream.schema(fbk.schema).option("maxFilesPerTrigger", 1).parquet(fb_land),
+            spark.read.schema(log.schema).parquet(log_land), out_log, ckpt,
+        )
+    assert_same(out, sf001, serving.FEEDBACK_JOIN_SQL)

@@ -21,24 +21,46 @@ from headway.streaming.common import run_available
 REDELIVERY_WINDOW = "2 days"
 
 
+def flag_known(batch: DataFrame, served_ids: DataFrame) -> DataFrame:
+    """Add known_prediction to a micro-batch of feedback rows.
+
+    The batch's id range (one small aggregate) bounds the lookup into the
+    served ids; the bounds reach the Parquet scan as pushed filters, so a log
+    stored in serving order is read only where the batch's ids can be.
+    """
+    lo, hi = batch.agg(F.min("prediction_id"), F.max("prediction_id")).first()
+    if lo is None:
+        return batch.withColumn("known_prediction", F.lit(False))
+    ids = served_ids.select("prediction_id").where(F.col("prediction_id").between(lo, hi)).distinct()
+    return batch.join(ids.withColumn("known_prediction", F.lit(True)), on="prediction_id", how="left").select(
+        "prediction_id", "actual_value", "received_at", F.coalesce(F.col("known_prediction"), F.lit(False)).alias("known_prediction")
+    )
+
+
 def record_feedback(stream: DataFrame, served_ids: DataFrame, sink: str, checkpoint: str,
                     redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
     """Append distinct feedback rows with the known-prediction flag; exact redeliveries are dropped.
 
     Copies share received_at, so de-duplication state expires with the
-    watermark on received_at. The served ids are a static table joined to each
-    micro-batch.
+    watermark on received_at. Each micro-batch is flagged against the served
+    ids and written as its own epoch partition, so a replayed batch rewrites
+    itself instead of adding rows twice.
     """
     rows = stream.select("prediction_id", nan_to_null("actual_value").alias("actual_value"), "received_at")
     distinct = rows.withWatermark("received_at", redelivery_window).dropDuplicates(
         ["prediction_id", "actual_value", "received_at"]
     )
-    ids = served_ids.select("prediction_id").distinct().withColumn("known_prediction", F.lit(True))
-    out = distinct.join(ids, on="prediction_id", how="left").select(
-        "prediction_id", "actual_value", "received_at", F.coalesce(F.col("known_prediction"), F.lit(False)).alias("known_prediction")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.cache()
+        epoch_upsert(flag_known(batch, served_ids), epoch, sink)
+        batch.unpersist()
+
+    run_available(distinct.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+    schema = "prediction_id bigint, actual_value double, received_at timestamp, known_prediction boolean"
+    return stream.sparkSession.read.schema(schema).parquet(sink).select(
+        "prediction_id", "actual_value", "received_at", "known_prediction"
     )
-    run_available(out.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
-    return stream.sparkSession.read.schema(out.schema).parquet(sink)
 
 
 def _latest_in_batch(batch: DataFrame) -> DataFrame:

@@ -149,3 +149,15 @@ def test_sharded_training_averages_and_learns(spark):
     r1 = fit(rows, ["a", "b"], config=TrainConfig(**{**cfg2.__dict__, "driver_average_shards": 16}))
     r2 = fit(rows, ["a", "b"], config=cfg2)
     assert np.allclose(r1.params, r2.params)
+
+
+def test_prediction_does_not_depend_on_batch():
+    arch = Architecture(4)
+    p = glorot_init(arch, 11)
+    x = np.random.default_rng(4).normal(size=(1000, 4))
+    whole = predict(arch, p, x)
+    for size in (1, 7, 333):
+        parts = np.concatenate([predict(arch, p, x[i:i + size]) for i in range(0, len(x), size)])
+        assert np.array_equal(parts, whole)
+    from headway.model.network import forward
+    assert np.allclose(forward(arch, p, x)[0], whole)

@@ -26,12 +26,14 @@ def distinct_predictions(log: DataFrame, columns: list[str] | None = None) -> Da
 
     Redelivered copies are identical, so a distinct over the projected columns
     is one row per prediction; it runs as a hash aggregate on all columns
-    instead of a sort-based first() per column.
+    instead of a sort-based first() per column. Rows are first hash-partitioned
+    on prediction_id, which satisfies the distinct and leaves the result
+    partitioned for joins on prediction_id (such as the feedback join).
     """
     cols = columns or LOG_COLUMNS
     if "prediction_id" not in cols:
         cols = ["prediction_id", *cols]
-    return log.select(*cols).distinct()
+    return log.select(*cols).repartition("prediction_id").distinct()
 
 
 def health_windows(log: DataFrame, window: str = "1 hour", slide: str | None = None,

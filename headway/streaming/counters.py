@@ -10,7 +10,6 @@ version's newest row, so restarts change nothing in the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from headway.operators import health
 from headway.sources.sinks import epoch_upsert, latest_per_key

@@ -15,30 +15,37 @@ from headway.sources.tables import read_table
 
 
 def run_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs tagged exactly as the control or treatment arm, with their experiment and model version."""
     return ab.run_search(read_table(spark, folder, "runs"))
 
 
 def prediction_tag_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored prediction rows with their run's group and model_version tags."""
     return ab.prediction_tag_join(read_table(spark, folder, "eval_predictions"), read_table(spark, folder, "runs"))
 
 
 def prediction_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction rows of every experiment's control and treatment runs, stacked, NaN as null."""
     return ab.prediction_scan(read_table(spark, folder, "runs"), read_table(spark, folder, "eval_predictions"))
 
 
 def arm_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """MAE, RMSE, R squared and MAPE per experiment and arm."""
     return ab.arm_metrics(prediction_scan(spark, folder), ["experiment_id"])
 
 
 def ab_ttest(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled two-sided t-test of absolute errors per experiment, control minus treatment."""
     return ab.ab_ttest(prediction_scan(spark, folder), ["experiment_id"])
 
 
 def ab_effect_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohen's d of absolute errors per experiment, treatment minus control, with its label."""
     return ab.ab_effect_size(prediction_scan(spark, folder), ["experiment_id"])
 
 
 def ab_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable A/B arm of each distinct request, 50/50 by keyed hash."""
     return ab.ab_assign(read_table(spark, folder, "requests"), "request_id")
 
 
@@ -69,6 +76,7 @@ def store_ab_report(report: DataFrame, results_root: str, tracking_root: str, al
 
 
 def ab_report(spark: SparkSession, folder: str, alpha: float = 0.05, min_samples: int = 1000) -> DataFrame:
+    """The whole A/B comparison per experiment, stored with its time and logged as a comparison run."""
     report = ab.ab_report(read_table(spark, folder, "runs"), read_table(spark, folder, "eval_predictions"),
                           None, alpha, min_samples)
     root = new_run_dir(spark, "ab_report")

@@ -15,35 +15,43 @@ from headway.sources.tables import read_table
 
 
 def routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed routes: one per route_id, empty and NULL text as null, route_type as an integer."""
     return gtfs.typed_routes(read_table(spark, folder, "routes"))
 
 
 def trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips: one per trip_id, keeping trips without a known route."""
     return gtfs.typed_trips(read_table(spark, folder, "trips"))
 
 
 def agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed agencies, empty and NULL text as null, nothing trimmed."""
     return gtfs.typed_agency(read_table(spark, folder, "agency"))
 
 
 def calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Service calendars with boolean weekdays, strict dates and a validity flag."""
     return gtfs.typed_calendar(read_table(spark, folder, "calendar"))
 
 
 def trip_route_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed trip with its route's attributes and a has_route flag."""
     return feed_ops.trip_route_join(trips(spark, folder), routes(spark, folder))
 
 
 def orphan_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose route is missing or unknown, with the reason."""
     return feed_ops.orphan_trips(trips(spark, folder), routes(spark, folder))
 
 
 def feed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored row counts of the feed tables and the joined trip count."""
     stored = {name: read_table(spark, folder, name) for name in ["agency", "calendar", "routes", "trips"]}
     return feed_ops.feed_counts(stored, trip_route_join(spark, folder))
 
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The route_type code of every joined trip: rank among distinct types, -1 for none."""
     return feed_ops.category_codes(trip_route_join(spark, folder), "route_type")
 
 

@@ -33,15 +33,18 @@ def batch_health_windows(spark: SparkSession, folder: str, window: str = "1 hour
 
 
 def slo_breach(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly health windows flagged against the 100 ms p95 and 1% error targets."""
     return health.slo_breach(batch_health_windows(spark, folder))
 
 
 def rollback_decision(spark: SparkSession, folder: str) -> DataFrame:
+    """Roll-back decision and reason for every hourly health window."""
     return health.rollback_decision(batch_health_windows(spark, folder))
 
 
 def rollback_guards(spark: SparkSession, folder: str, enabled: bool = True, as_of=None,
                     max_age_s: int = 3600, min_requests: int = 100) -> DataFrame:
+    """Roll-back decisions with what blocks them: switched off, missing metrics, stale or low traffic."""
     decided = health.with_rollback_decision(batch_health_windows(spark, folder))
     if as_of is None:
         # The latest window end is one scalar, taken by a global aggregate.
@@ -51,6 +54,7 @@ def rollback_guards(spark: SparkSession, folder: str, enabled: bool = True, as_o
 
 
 def serving_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Serving counters and the cumulative latency histogram per model version."""
     return health.serving_metrics(read_table(spark, folder, "serving_log"))
 
 

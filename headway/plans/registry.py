@@ -16,20 +16,24 @@ from headway.sources.tables import read_table
 
 
 def resolve_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The version each model would load: Production, else its latest version."""
     return registry.resolve_version(read_table(spark, folder, "model_versions"))
 
 
 def previous_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's live version and its rollback target, the highest Archived version below it."""
     return registry.previous_version(read_table(spark, folder, "model_versions"))
 
 
 def computed_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Paired rollback transitions for live versions with a roll-back window, without writing them."""
     decisions = health.rollback_decision(batch_health_windows(spark, folder))
     targets = registry.previous_version(read_table(spark, folder, "model_versions"))
     return registry.rollback_transitions(decisions, targets)
 
 
 def computed_promotions(spark: SparkSession, folder: str, target_stage: str = registry.STAGING) -> DataFrame:
+    """Promotions of versions whose deciding evaluation passed the gate, without writing them."""
     runs = read_table(spark, folder, "runs")
     gate = tracking.quality_gate(runs, read_table(spark, folder, "run_metrics"))
     return registry.promote_to_staging(gate, runs, read_table(spark, folder, "model_versions"), target_stage)
@@ -72,6 +76,7 @@ def apply_registry_transitions(spark: SparkSession, versions: DataFrame, transit
 
 
 def registry_apply_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry after promotions and rollbacks, published as one snapshot, with changed flags."""
     versions = read_table(spark, folder, "model_versions")
     cols = registry.TRANSITION_COLUMNS
     transitions = computed_promotions(spark, folder).select(*cols).unionByName(

@@ -20,34 +20,41 @@ def _health(spark: SparkSession, folder: str, window: str, slide: str | None, ap
 
 
 def health_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly health windows from the prediction log read as a stream, exact p95."""
     return _health(spark, folder, "1 hour", None, None)
 
 
 def health_windows_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly health windows from the stream with a sketch p95."""
     return _health(spark, folder, "1 hour", None, 10_000)
 
 
 def health_windows_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hour health windows every five minutes from the stream."""
     return _health(spark, folder, "1 hour", "5 minutes", None)
 
 
 def stream_serving_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Serving counters kept up to date from the prediction log stream."""
     work = new_run_dir(spark, "counters")
     return counters.stream_serving_metrics(read_stream_table(spark, folder, "serving_log"), f"{work}/counters", f"{work}/checkpoint")
 
 
 def record_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """The feedback table appended from the feedback stream, with known-prediction flags."""
     work = new_run_dir(spark, "feedback")
     return feedback.record_feedback(read_stream_table(spark, folder, "feedback"), read_table(spark, folder, "serving_log"),
                                     f"{work}/feedback", f"{work}/checkpoint")
 
 
 def feedback_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest observed value per prediction, upserted from the feedback stream."""
     work = new_run_dir(spark, "feedback-latest")
     return feedback.feedback_latest_upsert(read_stream_table(spark, folder, "feedback"), f"{work}/latest", f"{work}/checkpoint")
 
 
 def stream_feedback_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction log and feedback joined as two streams."""
     work = new_run_dir(spark, "feedback-join")
     return feedback.stream_feedback_join(read_stream_table(spark, folder, "serving_log"),
                                          read_stream_table(spark, folder, "feedback"), read_table(spark, folder, "serving_log"),
@@ -55,6 +62,7 @@ def stream_feedback_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed trips ingested from newly arrived trip files, each trip once."""
     work = new_run_dir(spark, "ingest")
     table = f"{work}/trips"
     ingest.ingest_trips(read_stream_table(spark, folder, "trips"), table, f"{work}/checkpoint")
@@ -62,6 +70,7 @@ def incremental_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rollback(spark: SparkSession, folder: str, min_requests: int = 100) -> DataFrame:
+    """Automatic rollback of unhealthy live versions from the prediction log stream."""
     work = new_run_dir(spark, "rollback")
     return rollback.stream_rollback(read_stream_table(spark, folder, "serving_log"), read_table(spark, folder, "serving_log"),
                                     read_table(spark, folder, "model_versions"), f"{work}/registry",

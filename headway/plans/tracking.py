@@ -16,18 +16,22 @@ from headway.plans.evaluation import REGRESSION_METRICS_SQL
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run with its params, tags and latest metric values."""
     return tracking.run_summary(read_table(spark, folder, "runs"), read_table(spark, folder, "run_metrics"))
 
 
 def run_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest MAE of every known run beside its params and tags."""
     return tracking.run_compare(read_table(spark, folder, "runs"), read_table(spark, folder, "run_metrics"))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass flags of each evaluation run on MAE, RMSE and R squared."""
     return tracking.quality_gate(read_table(spark, folder, "runs"), read_table(spark, folder, "run_metrics"))
 
 
 def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each run's logged validation loss stops training with patience 5, and its best epoch."""
     return tracking.early_stopping(read_table(spark, folder, "run_metrics"), patience=5)
 
 

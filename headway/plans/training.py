@@ -40,20 +40,24 @@ def coded_trips(spark: SparkSession, folder: str, seed: int = 42, trips: DataFra
 
 
 def synthetic(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded stand-in duration, distance and passengers of every trip, clipped, with the speed."""
     coded, _ = coded_trips(spark, folder)
     return coded.select("trip_id", "duration_min", "distance_km", "passenger_count", "speed_kmh")
 
 
 def features_table(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """The training table: label and the four model features of every trip."""
     coded, _ = coded_trips(spark, folder, seed)
     return trip_features(coded)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact, reproducible train and test assignment of every trip."""
     return splits.train_test_split(features_table(spark, folder), "trip_id", 0.2, 42)
 
 
 def validation_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, validation and test assignment of every trip."""
     return splits.train_test_split(features_table(spark, folder), "trip_id", 0.2, 42, validation_split=0.2)
 
 
@@ -66,6 +70,7 @@ def store_splits(features: DataFrame, split: DataFrame, path: str) -> DataFrame:
 
 
 def write_trip_splits(spark: SparkSession, folder: str, path: str | None = None, seed: int = 42) -> DataFrame:
+    """Feature rows stored partitioned by split, read back."""
     feats = features_table(spark, folder, seed)
     split = splits.train_test_split(feats, "trip_id", 0.2, seed, validation_split=0.2)
     return store_splits(feats, split, path or f"{new_run_dir(spark, 'splits')}/trip_splits")
@@ -78,6 +83,7 @@ def store_scaler(spark: SparkSession, scaler: dict[str, tuple[float, float]], pa
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored feature rows standardised with the training rows' figures, which are stored too."""
     work = new_run_dir(spark, "scale")
     table = write_trip_splits(spark, folder, f"{work}/trip_splits")
     scaler = fit_scaler(table.where(F.col("split") == "train"), FEATURES)
@@ -172,6 +178,7 @@ def train_trip_model_job(spark: SparkSession, folder: str, work: str, model_name
 
 
 def train_trip_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole training job; returns split sizes, epochs and test metrics."""
     return train_trip_model_job(spark, folder, new_run_dir(spark, "train")).summary
 
 
@@ -181,6 +188,7 @@ def mlp_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_table(model: TripModel, table: DataFrame) -> DataFrame:
+    """Prediction of a model for every row of a feature table."""
     return score(table, model).select("trip_id", "split", LABEL, "prediction", F.lit(model.version).cast("bigint").alias("model_version"))
 
 
@@ -231,6 +239,7 @@ def evaluate_version(spark: SparkSession, model_store: str, registry_root: str,
 
 
 def evaluate_model_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains a version, then evaluates it on the stored hold-out and stores the results."""
     work = new_run_dir(spark, "evaluate")
     out = train_trip_model_job(spark, folder, work)
     return evaluate_version(spark, f"{work}/models", out.registry_path, out.splits_path, f"{work}/results",

@@ -161,3 +161,11 @@ def test_prediction_does_not_depend_on_batch():
         assert np.array_equal(parts, whole)
     from headway.model.network import forward
     assert np.allclose(forward(arch, p, x)[0], whole)
+
+
+def test_write_trip_splits_replaces_on_rerun(spark, sf0001, tmp_path):
+    path = str(tmp_path / "splits")
+    first = sorted(tuple(r) for r in training.write_trip_splits(spark, sf0001, path).collect())
+    again = sorted(tuple(r) for r in training.write_trip_splits(spark, sf0001, path).collect())
+    assert first == again and len({r[0] for r in again}) == len(again)
+    assert {r[1] for r in again} <= {"train", "validation", "test"}

@@ -3,6 +3,8 @@ decisions and guards, and serving counters. The streaming forms live in ``headwa
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +44,23 @@ def rollback_decision(spark: SparkSession, folder: str) -> DataFrame:
     return health.rollback_decision(batch_health_windows(spark, folder))
 
 
+def latest_window_end(log: DataFrame, window_s: int = 3600):
+    """End of the tumbling window holding the latest event: one max over the ts column."""
+    latest = log.agg(F.max("ts")).first()[0]
+    if latest is None:
+        return None
+    start = latest.timestamp() // window_s * window_s
+    # An aware instant, so that the literal means the same under any local time zone.
+    return dt.datetime.fromtimestamp(start + window_s, dt.timezone.utc)
+
+
 def rollback_guards(spark: SparkSession, folder: str, enabled: bool = True, as_of=None,
                     max_age_s: int = 3600, min_requests: int = 100) -> DataFrame:
     """Roll-back decisions with what blocks them: switched off, missing metrics, stale or low traffic."""
     decided = health.with_rollback_decision(batch_health_windows(spark, folder))
     if as_of is None:
-        # The latest window end is one scalar, taken by a global aggregate.
-        as_of = decided.agg(F.max("window_end")).first()[0]
+        # The latest window end follows from the latest event time: a scalar from one column.
+        as_of = latest_window_end(read_table(spark, folder, "serving_log"))
     guarded = health.with_rollback_guards(decided, as_of, enabled, max_age_s, min_requests)
     return guarded.select("model_name", "model_version", "window_start", "rollback", "blocked_by", "rollback_allowed")
 

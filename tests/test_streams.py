@@ -185,3 +185,34 @@ def test_feedback_join_streams_across_restarts(spark, sf001, tmp_path):
             spark.read.schema(log.schema).parquet(log_land), out_log, ckpt,
         )
     assert_same(out, sf001, serving.FEEDBACK_JOIN_SQL)
+
+
+def test_stream_scoring_resumes_without_repeats(spark, sf001, tmp_path):
+    from headway.model.artifact import TripModel
+    from headway.model.network import Architecture, glorot_init
+    from headway.model.serving import SCORED_COLUMNS, score_validated
+    from headway.operators.features import FEATURES
+    from headway.operators.requests import request_validate
+    from headway.plans import feed
+    from headway.streaming.scoring import stream_score_requests
+
+    arch = Architecture(4, (8,), (0.1,))
+    model = TripModel(features=list(FEATURES), hidden=[8], dropout=[0.1], params=glorot_init(arch, 9).tolist(),
+                      scaler={f: [0.0, 1.0] for f in FEATURES}, label_mean=30.0, label_sd=10.0,
+                      codes={"route_type": [[3, 0], [700, 1]]}, version=4)
+    req = read_table(spark, sf001, "requests")
+    routes = feed.routes(spark, sf001)
+    # Requests land in three files in arrival order; copies of some requests arrive again later.
+    ordered = req.withColumn("_f", F.ntile(3).over(Window.orderBy("received_at")))
+    parts = [ordered.where(F.col("_f") == i).drop("_f") for i in (1, 2, 3)]
+    parts[2] = parts[2].unionByName(parts[1].orderBy(F.col("received_at").desc()).limit(30))
+    land = str(tmp_path / "land")
+    log, quarantine, ckpt = str(tmp_path / "log"), str(tmp_path / "quarantine"), str(tmp_path / "ckpt")
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{land}/batch={i}")
+        out = stream_score_requests(spark.readStream.schema(req.schema).parquet(f"{land}/*"), routes, model,
+                                    log, quarantine, ckpt)
+    got = sorted(tuple(r) for r in out.collect())
+    want = sorted(tuple(r) for r in score_validated(request_validate(req), routes, model).select(*SCORED_COLUMNS).collect())
+    assert len({r[0] for r in got}) == len(got)
+    assert got == want

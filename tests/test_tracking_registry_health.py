@@ -124,3 +124,19 @@ def test_previous_version_literal_mode(spark):
     got = {r.name: (r.live_version, r.target_version) for r in reg_ops.previous_version(v, mode="literal").collect()}
     # After a rollback the literal rule can name the live version itself (1 for b).
     assert got == {"a": (10, 9), "b": (1, 1), "c": (1, None)}
+
+
+def test_latest_window_end_from_latest_event(spark):
+    from headway.plans.health import latest_window_end
+    log = spark.createDataFrame([(dt.datetime(2026, 3, 2, 10, 59, 59),), (dt.datetime(2026, 3, 2, 9, 0),)], "ts timestamp")
+    end = latest_window_end(log)
+    assert end == dt.datetime(2026, 3, 2, 11, 0, tzinfo=dt.timezone.utc)
+    assert latest_window_end(spark.createDataFrame([], "ts timestamp")) is None
+
+
+def test_command_line_job_names():
+    from headway.__main__ import resolve
+    assert resolve("evaluation.regression_metrics").__name__ == "regression_metrics"
+    for bad in ("regression_metrics", "evaluation.nothing_here"):
+        with pytest.raises(SystemExit):
+            resolve(bad)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.batches import slices
@@ -103,27 +103,20 @@ def _candidates(members: DataFrame, labels: DataFrame | None, round_: int) -> Da
     return pairs
 
 
-def find_near_copies(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, side: int = SIDE
-) -> DataFrame:
-    """Group texts whose sets of ``width``-word windows are similar, directly or through others.
+def _text_names(text: str) -> dict[str, Column]:
+    """128 bits of hash that name a text."""
+    return {"h1": F.xxhash64(text), "h2": F.xxhash64(F.lit("second"), F.col(text))}
 
-    Words are runs of characters other than blanks, compared with A-Z lower-cased. Two texts are
-    linked when the common windows are at least ``percent`` percent of all their windows. A text
-    with fewer than ``width`` words has one window, the whole sequence; a null text or one without
-    words has none and is linked with nothing, not even its own copies.
 
-    Returns one row for each input row: the key, ``n_shingles``, ``component_id`` (the smallest key
-    that can be reached, its own included) and ``kept``, true for the row whose key that is. Null
-    keys are never the smallest; a group of null keys only gets a null component. Rows that share
-    the smallest key are all kept. Other columns are ignored.
+def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int, side: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's key, text name and number of windows; and every text's component.
 
-    Two texts just at 80 percent similarity share no key with a probability of 0.06 percent, at 85
-    percent with 0.007 percent.
+    The second table has ``h1``, ``h2``, ``component_id`` and ``first``: whether the text stands for its
+    component. Texts without words are not in it.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-copies")
-    names = {"h1": F.xxhash64(text), "h2": F.xxhash64(F.lit("second"), F.col(text))}
+    names = _text_names(text)
 
     @F.arrow_udf(SKETCH)
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -168,15 +161,57 @@ def find_near_copies(
         found = found.withColumn("component", F.col("id"))
     else:
         found = found.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    least = found.groupBy("component").agg(F.min("least_key").alias("component_id"))
-    found.join(least, "component").select("h1", "h2", "component_id").write.parquet(f"{folder}/found")
-    out = rows.join(spark.read.parquet(f"{folder}/found"), ["h1", "h2"], "left")
+    # The smallest key that is not null stands first; texts that share it are told apart by their names.
+    order = F.struct(F.col("least_key").isNull().alias("none"), "least_key", "h1", "h2")
+    least = found.groupBy("component").agg(F.min(order).alias("least"))
+    found.join(least, "component").select(
+        "h1", "h2", F.col("least.least_key").alias("component_id"), (order == F.col("least")).alias("first")
+    ).write.parquet(f"{folder}/found")
+    return rows, spark.read.parquet(f"{folder}/found")
+
+
+def find_near_copies(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, side: int = SIDE
+) -> DataFrame:
+    """Group texts whose sets of ``width``-word windows are similar, directly or through others.
+
+    Words are runs of characters other than blanks, compared with A-Z lower-cased. Two texts are
+    linked when the common windows are at least ``percent`` percent of all their windows. A text
+    with fewer than ``width`` words has one window, the whole sequence; a null text or one without
+    words has none and is linked with nothing, not even its own copies.
+
+    Returns one row for each input row: the key, ``n_shingles``, ``component_id`` (the smallest key
+    that can be reached, its own included) and ``kept``, true for the row whose key that is. Null
+    keys are never the smallest; a group of null keys only gets a null component. Rows that share
+    the smallest key are all kept. Other columns are ignored.
+
+    Two texts just at 80 percent similarity share no key with a probability of 0.06 percent, at 85
+    percent with 0.007 percent.
+    """
+    rows, found = _grouped(docs, key, text, width, percent, side)
+    out = rows.join(found, ["h1", "h2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key"))
     return out.select(
         F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept")
     )
 
 
+def drop_near_copies(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, side: int = SIDE
+) -> DataFrame:
+    """The input rows without near copies: of each group, as ``find_near_copies`` links it, one row stays.
+
+    It is the row with the smallest key; texts without words all stay. Rows that repeat both key and
+    text are kept once.
+    """
+    _, found = _grouped(docs, key, text, width, percent, side)
+    names = _text_names(text)
+    named = docs.withColumns({f"_{n}": c for n, c in names.items()})
+    decided = named.join(found.toDF("_h1", "_h2", "_component", "_first"), ["_h1", "_h2"], "left")
+    stay = F.col("_first").isNull() | (F.col("_first") & F.col(key).eqNullSafe(F.col("_component")))
+    return decided.where(stay).dropDuplicates([key, "_h1", "_h2"]).select(*docs.columns)
+
+
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy group of every document, linked at 85 percent of their 3-word windows."""
     return find_near_copies(read_table(spark, folder, "documents"), width=3, percent=85)

@@ -15,7 +15,7 @@ def _health(spark: SparkSession, folder: str, window: str, slide: str | None, ap
     work = new_run_dir(spark, "health")
     return health_stream.stream_health_windows(
         read_stream_table(spark, folder, "serving_log"), read_table(spark, folder, "serving_log"),
-        f"{work}/windows", f"{work}/checkpoint", window, slide, approx,
+        f"{work}/windows", f"{work}/checkpoint", window=window, slide=slide, approx_accuracy=approx,
     )
 
 
@@ -74,4 +74,4 @@ def stream_rollback(spark: SparkSession, folder: str, min_requests: int = 100) -
     work = new_run_dir(spark, "rollback")
     return rollback.stream_rollback(read_stream_table(spark, folder, "serving_log"), read_table(spark, folder, "serving_log"),
                                     read_table(spark, folder, "model_versions"), f"{work}/registry",
-                                    f"{work}/transitions", f"{work}/checkpoint", min_requests=min_requests)
+                                    f"{work}/windows", f"{work}/checkpoint", min_requests=min_requests)

@@ -1,59 +1,80 @@
-"""A model registry kept as snapshots of a Parquet table.
+"""A model registry kept as snapshots.
 
-Each change of stages writes the whole registry once, as a new partition
-``snapshot=<n>`` of the table, in a single Spark job: the committer publishes
-the partition only when every task has finished, so a reader sees the old
-registry or the new one and never half of a change. Readers take the highest
-snapshot. Writing a registry equal to the current one adds nothing.
+A snapshot is a folder of its own with the whole registry and, beside it, every stage change that
+automatic rollbacks have made. It counts only once its one-row commit record is written, so registry
+and stage changes appear together, a reader never sees half a change, and a snapshot whose writing
+failed is ignored. Readers take the highest committed snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REGISTRY_COLUMNS = ["name", "version", "current_stage", "run_id", "creation_timestamp",
                     "last_updated_timestamp", "description"]
+TRANSITION_SCHEMA = ("name string, version bigint, from_stage string, to_stage string, reason string, "
+                     "window_end timestamp")
 
 
-def _snapshots(spark: SparkSession, root: str) -> DataFrame | None:
+def _committed(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and folder of the latest committed snapshot."""
     try:
-        return spark.read.parquet(root)
+        commits = spark.read.schema("snapshot bigint, folder string").parquet(f"{root}/commits")
     except AnalysisException:
         return None
+    last = commits.agg(F.max(F.struct("snapshot", "folder")).alias("last")).first()["last"]
+    return (last["snapshot"], f"{root}/{last['folder']}") if last else None
 
 
 def current_snapshot_id(spark: SparkSession, root: str) -> int | None:
-    snaps = _snapshots(spark, root)
-    if snaps is None:
-        return None
-    return snaps.agg(F.max("snapshot")).first()[0]
+    last = _committed(spark, root)
+    return last[0] if last else None
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame | None:
     """The latest registry snapshot, or None when nothing was written yet."""
-    sid = current_snapshot_id(spark, root)
-    if sid is None:
-        return None
-    return spark.read.parquet(root).where(F.col("snapshot") == sid).drop("snapshot")
+    last = _committed(spark, root)
+    return spark.read.parquet(f"{last[1]}/versions") if last else None
+
+
+def read_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stage change of an automatic rollback up to the latest snapshot."""
+    last = _committed(spark, root)
+    if last is None:
+        return spark.createDataFrame([], TRANSITION_SCHEMA)
+    return spark.read.schema(TRANSITION_SCHEMA).parquet(f"{last[1]}/transitions")
 
 
-def write_registry(registry: DataFrame, root: str, changed: bool | None = None) -> int | None:
+def write_registry(registry: DataFrame, root: str, changed: bool | None = None,
+                   transitions: DataFrame | None = None) -> int | None:
     """Publish a registry as the next snapshot; returns its id, or None when nothing changed.
 
-    ``changed`` tells whether the registry differs from the current snapshot;
-    when it is not given the two are compared.
+    ``changed`` tells whether the registry differs from the current snapshot; when it is not given
+    the two are compared. ``transitions`` are the stage changes of rollbacks to record with it,
+    beside those recorded before.
     """
     spark = registry.sparkSession
-    sid = current_snapshot_id(spark, root)
+    last = _committed(spark, root)
     cols = [c for c in REGISTRY_COLUMNS if c in registry.columns]
-    if sid is not None and changed is None:
-        current = spark.read.parquet(root).where(F.col("snapshot") == sid).select(*cols)
+    if last is not None and changed is None:
+        current = spark.read.parquet(f"{last[1]}/versions").select(*cols)
         a = registry.select(*cols)
         changed = not (a.exceptAll(current).isEmpty() and current.exceptAll(a).isEmpty())
-    if sid is not None and not changed:
+    if last is not None and not changed:
         return None
-    sid = (sid or 0) + 1
-    registry.select(*cols).withColumn("snapshot", F.lit(sid)).write.mode("append").partitionBy("snapshot").parquet(root)
+    sid = (last[0] if last else 0) + 1
+    folder = f"snapshot-{sid:08d}-{uuid.uuid4().hex[:12]}"
+    recorded = read_transitions(spark, root)
+    if transitions is not None:
+        recorded = recorded.unionByName(transitions.select(*recorded.columns))
+    registry.select(*cols).write.parquet(f"{root}/{folder}/versions")
+    recorded.write.parquet(f"{root}/{folder}/transitions")
+    # One row in one file: the snapshot is there for readers or it is not.
+    spark.range(1).select(F.lit(sid).cast("bigint").alias("snapshot"), F.lit(folder).alias("folder")).coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{root}/commits")
     return sid

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from headway.plans import health, streams
-from headway.sources.tables import read_table
+from headway.sources.tables import read_stream_table, read_table
 from headway.streaming import health as health_stream
 from tests.duck import assert_same
 
@@ -49,6 +49,17 @@ def test_health_stream_survives_restart_in_arrival_order(spark, sf001, tmp_path)
     assert_same(out, sf001, health.HOURLY_WINDOWS_SQL)
 
 
+def test_idle_restarts_leave_health_windows_unchanged(spark, sf0001, tmp_path):
+    log = read_table(spark, sf0001, "serving_log")
+    for name, options in {"exact": {}, "approx": {"approx_accuracy": 1000}, "sliding": {"slide": "30 minutes"}}.items():
+        runs = []
+        for _ in range(3):
+            stream = read_stream_table(spark, sf0001, "serving_log")
+            out = health_stream.stream_health_windows(stream, log, f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint", **options)
+            runs.append(sorted(map(str, out.collect())))
+        assert runs[0] and runs[0] == runs[1] == runs[2]
+
+
 def test_serving_metrics_stream_matches_sql(spark, sf001):
     assert_same(streams.stream_serving_metrics(spark, sf001), sf001, health.SERVING_METRICS_SQL)
 
@@ -103,7 +114,7 @@ def _brute_force_rollbacks(folder, min_requests):
         prod = [ver for (nm, ver), s in stage.items() if nm == m and s == "Production"]
         if not prod or max(prod) != v:
             continue
-        if m in last_end and ws < last_end[m]:
+        if m in last_end and ws <= last_end[m]:
             continue
         arch = [ver for (nm, ver), s in stage.items() if nm == m and s == "Archived" and ver < v]
         if not arch:

@@ -81,3 +81,18 @@ def effect_magnitude(d: Column) -> Column:
     for bound, label in EFFECT_SIZE_BOUNDS:
         expr = (F.when(ad < bound, F.lit(label)) if expr is None else expr.when(ad < bound, F.lit(label)))
     return F.when(d.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(EFFECT_SIZE_TOP)))
+
+
+def approx_quantile(value: Column | str, p: float, accuracy: int) -> Column:
+    """Aggregate: a value whose rank is within about n / ``accuracy`` of the interpolated quantile's.
+
+    An interpolated quantile stands at p (n - 1) of n sorted values, counted from 0, while a sketch
+    answers for ranks from p n. The sketch is therefore asked for a grid of shares between p and a half,
+    and the group's size picks the one that leads to the nearest value.
+    """
+    steps = 1000
+    grid = F.array(*[F.lit(0.5 + (p - 0.5) * k / steps) for k in range(steps + 1)])
+    n = F.count(value)
+    share = (p * (n - 1) + 0.5) / n
+    at = F.round((share - 0.5) / (p - 0.5) * steps).cast("int") if p != 0.5 else F.lit(0)
+    return F.get(F.percentile_approx(value, grid, F.lit(accuracy)), at)

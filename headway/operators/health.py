@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.columns import nan_to_null
+from headway.functions.stats import approx_quantile
 
 # Latency histogram bucket bounds in seconds (inclusive), ending with +Inf.
 LATENCY_BUCKETS_S = [0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, float("inf")]
@@ -46,7 +47,7 @@ def health_windows(log: DataFrame, window: str = "1 hour", slide: str | None = N
     The input must already hold one row per prediction.
     """
     w = F.window("ts", window, slide) if slide else F.window("ts", window)
-    p95 = (F.percentile_approx("latency_ms", 0.95, approx_accuracy) if approx_accuracy
+    p95 = (approx_quantile("latency_ms", 0.95, approx_accuracy) if approx_accuracy
            else F.percentile("latency_ms", 0.95))
     agg = log.groupBy("model_name", "model_version", w.alias("window")).agg(
         F.count(F.lit(1)).alias("request_count"),

@@ -6,8 +6,10 @@ so a failed job leaves no partial rows behind under the output committer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 RUNS_SCHEMA = (
     "run_id string, experiment_id string, run_name string, status string, start_time bigint, "
@@ -61,6 +63,11 @@ def log_runs(wide: DataFrame, tracking_root: str, metric_columns: list[str], at_
     append_table(metrics, f"{tracking_root}/run_metrics")
 
 
+def log_schema(batch: DataFrame) -> StructType:
+    """Schema of the upsert log that batches of this kind are written to."""
+    return StructType([*batch.schema.fields]).add("epoch", LongType())
+
+
 def epoch_upsert(batch: DataFrame, epoch_id: int, path: str) -> None:
     """Write a micro-batch's rows as partition ``epoch=<id>``, replacing any earlier attempt.
 
@@ -76,6 +83,14 @@ def epoch_upsert(batch: DataFrame, epoch_id: int, path: str) -> None:
     )
 
 
+def read_log(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """An upsert log as a table; empty as long as no batch has written a row."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def latest_per_key(log: DataFrame, keys: list[str], order: Column | None = None) -> DataFrame:
     """Newest row per key of an upsert log: the greatest ``order`` (default the epoch)."""
     order = order if order is not None else F.col("epoch")

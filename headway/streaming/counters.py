@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from headway.operators import health
-from headway.sources.sinks import epoch_upsert, latest_per_key
+from headway.sources.sinks import epoch_upsert, latest_per_key, log_schema, read_log
 from headway.streaming.common import run_available
 from headway.streaming.health import LATENESS, deduplicated
 
@@ -25,5 +25,5 @@ def stream_serving_metrics(stream: DataFrame, log_path: str, checkpoint: str, la
         counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, epoch: epoch_upsert(batch, epoch, log_path))
     )
-    latest = latest_per_key(stream.sparkSession.read.parquet(log_path), KEYS)
+    latest = latest_per_key(read_log(stream.sparkSession, log_path, log_schema(counters)), KEYS)
     return health.histogram_rows(latest)

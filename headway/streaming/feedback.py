@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.functions.columns import nan_to_null
 from headway.operators import feedback as fb
-from headway.sources.sinks import epoch_upsert, latest_per_key
+from headway.sources.sinks import epoch_upsert, latest_per_key, log_schema, read_log
 from headway.streaming.common import run_available
 
 REDELIVERY_WINDOW = "2 days"
@@ -75,12 +75,14 @@ def feedback_latest_upsert(stream: DataFrame, log_path: str, checkpoint: str) ->
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, epoch: epoch_upsert(_latest_in_batch(batch), epoch, log_path))
     )
-    log = stream.sparkSession.read.parquet(log_path)
+    log = read_log(stream.sparkSession, log_path, "prediction_id bigint, actual_value double, received_at timestamp, epoch bigint")
     order = F.struct(F.col("received_at"), F.col("actual_value"))
     return latest_per_key(log, ["prediction_id"], order).select("prediction_id", "actual_value", "received_at")
 
 
 MATCH_HORIZON_DAYS = 60
+#: A prediction may be logged this long after its event time; its feedback counts from then on.
+LOGGED_WITHIN_DAYS = 2
 
 
 def stream_feedback_join(served: DataFrame, feedback: DataFrame, served_table: DataFrame, log_path: str,
@@ -88,7 +90,7 @@ def stream_feedback_join(served: DataFrame, feedback: DataFrame, served_table: D
     """The prediction log and feedback joined as two streams, keeping each prediction's latest value.
 
     A left outer stream-stream join matches a prediction with every feedback
-    row received within ``horizon_days`` of its event time, whichever side
+    row received within ``horizon_days`` of its logging, whichever side
     arrives first. Both sides carry watermarks, so Spark drops a prediction's
     join state once no feedback can match it any more, and a feedback row's
     state once no prediction can: state is bounded by the horizon. Each
@@ -109,21 +111,23 @@ def stream_feedback_join(served: DataFrame, feedback: DataFrame, served_table: D
     cond = (
         (F.col("prediction_id") == F.col("_fid"))
         & (F.col("received_at") >= F.col("ts") - horizon)
-        & (F.col("received_at") <= F.col("ts") + horizon)
+        & (F.col("received_at") <= F.col("ts") + horizon + F.expr(f"INTERVAL {LOGGED_WITHIN_DAYS} DAYS"))
     )
     joined = s.join(f, cond, "leftOuter")
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        part = batch.groupBy("prediction_id").agg(
+    def reduced(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("prediction_id").agg(
             F.max(F.struct(*[F.col(c) for c in fb.SERVED_COLUMNS[1:]])).alias("_row"),
             F.max(F.when(F.col("_fid").isNotNull(), F.struct("received_at", "actual_value"))).alias("_l"),
             F.count("_fid").alias("n_feedback"),
         )
-        epoch_upsert(part, epoch, log_path)
 
-    run_available(joined.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write))
+    run_available(
+        joined.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, epoch: epoch_upsert(reduced(batch), epoch, log_path))
+    )
     spark = served.sparkSession
-    parts = spark.read.parquet(log_path)
+    parts = read_log(spark, log_path, log_schema(reduced(joined)))
     merged = parts.groupBy("prediction_id").agg(
         F.max("_row").alias("_row"), F.max("_l").alias("_l"), F.sum("n_feedback").alias("n_feedback")
     )

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from headway.functions.stats import approx_quantile
 from headway.operators import charts, metrics
 from headway.plans import evaluation as ev
 from tests.duck import assert_same
@@ -39,6 +40,19 @@ def test_zero_actual_is_skipped_in_mape(spark):
     assert r.n_zero_actual == 1 and r.mape == pytest.approx(50.0)
 
 
+def _nearest(position, allowed):
+    """The allowed distance from a rank position; a neighbouring rank if no rank is that near."""
+    return allowed if abs(position - round(position)) <= allowed else 1
+
+
+def test_approx_quantile_takes_an_allowed_rank_in_every_group_size(spark):
+    rows = spark.range(1, 401).selectExpr("id as n", "explode(sequence(0L, id - 1)) as v")
+    aggs = {p: approx_quantile("v", p, 10_000).alias(f"q{k}") for k, p in enumerate((0.25, 0.5, 0.75, 0.95))}
+    for row in rows.groupBy("n").agg(*aggs.values()).collect():
+        for p, rank in zip(aggs, row[1:], strict=True):
+            assert abs(rank - p * (row.n - 1)) <= _nearest(p * (row.n - 1), 0.001 * row.n)
+
+
 def test_box_stats_approx_ranks_within_tolerance(spark, sf001):
     exact = {(r.experiment_id, r.arm): r for r in ev.error_box_stats(spark, sf001).collect()}
     approx = {(r.experiment_id, r.arm): r for r in ev.error_box_stats_approx(spark, sf001).collect()}
@@ -51,7 +65,7 @@ def test_box_stats_approx_ranks_within_tolerance(spark, sf001):
         assert a.n == n
         for p, q in ((0.25, a.q1), (0.5, a.median), (0.75, a.q3)):
             ranks = [i for i, x in enumerate(v) if x == q]
-            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= 0.001 * n + 1
+            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= _nearest(p * (n - 1), 0.001 * n)
 
 
 def test_single_value_bins(spark):

@@ -11,16 +11,16 @@ from headway.sources.gtfs import read_feed_folder
 # A small made-up feed for the test; routes has its columns in a different order.
 FILES = {
     "routes.txt": "route_type,route_id,agency_id,route_short_name,route_long_name\r\n"
-                  "3 ,018A,1,18A,Harbour Loop\r\n"
-                  "bus,203(2)A,NULL,203,\r\n"
+                  "3 ,H42,1,42,Harbour Loop\r\n"
+                  "bus,M7(x),NULL,7,\r\n"
                   "700,0007,,7,Night Line\r\n"
-                  "3 ,018A,1,18A,Harbour Loop\r\n",
+                  "3 ,H42,1,42,Harbour Loop\r\n",
     "trips.txt": "route_id,service_id,trip_id,shape_id,direction_id\r\n"
-                 "018A,weekday,018A_1,11,0\r\n"
-                 "203(2)A,weekday,203(2)A_1,,1\r\n"
+                 "H42,weekday,H42_1,11,0\r\n"
+                 "M7(x),weekday,M7(x)_1,,1\r\n"
                  ",weekday,none_1,12, \r\n"
                  "9999,NULL,ghost_1,13,2\r\n"
-                 "018A,weekday,018A_1,11,0\r\n",
+                 "H42,weekday,H42_1,11,0\r\n",
     "agency.txt": "agency_id,agency_name,agency_url,agency_timezone\r\n"
                   "0,NULL,,\r\n1,Harbour  Transit ,http://example.invalid,UTC\r\n",
     "calendar.txt": "service_id,monday,tuesday,wednesday,thursday,friday,saturday,sunday,start_date,end_date\r\n"
@@ -41,13 +41,13 @@ def feed_dir(tmp_path):
 def test_text_feed_is_typed_by_header(spark, feed_dir):
     t = read_feed_folder(spark, feed_dir, ["routes", "trips", "agency", "calendar", "stops"])
     routes = {r.route_id: r for r in t["routes"].collect()}
-    assert set(routes) == {"018A", "203(2)A", "0007"}
-    assert routes["018A"].route_type == 3 and routes["0007"].route_type == 700 and routes["203(2)A"].route_type is None
-    assert routes["203(2)A"].agency_id is None and routes["203(2)A"].route_long_name is None
+    assert set(routes) == {"H42", "M7(x)", "0007"}
+    assert routes["H42"].route_type == 3 and routes["0007"].route_type == 700 and routes["M7(x)"].route_type is None
+    assert routes["M7(x)"].agency_id is None and routes["M7(x)"].route_long_name is None
     trips = {r.trip_id: r for r in t["trips"].collect()}
     assert len(trips) == 4
     assert trips["none_1"].route_id is None and trips["none_1"].direction_id is None
-    assert trips["203(2)A_1"].shape_id is None and trips["ghost_1"].service_id is None and trips["ghost_1"].direction_id is None
+    assert trips["M7(x)_1"].shape_id is None and trips["ghost_1"].service_id is None and trips["ghost_1"].direction_id is None
     agency = {r.agency_id: r for r in t["agency"].collect()}
     assert agency["0"].agency_name is None and agency["1"].agency_name == "Harbour  Transit "
     cal = {r.service_id: r for r in t["calendar"].collect()}
@@ -56,7 +56,7 @@ def test_text_feed_is_typed_by_header(spark, feed_dir):
     assert not cal["backwards"].valid
     assert t["stops"].columns == ["stop_id", "stop_name"]
     joined = {r.trip_id: r.has_route for r in trip_route_join(t["trips"], t["routes"]).collect()}
-    assert joined == {"018A_1": True, "203(2)A_1": True, "none_1": False, "ghost_1": False}
+    assert joined == {"H42_1": True, "M7(x)_1": True, "none_1": False, "ghost_1": False}
 
 
 def test_feature_selection_strictness(spark):

@@ -82,25 +82,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return with_b.where(similar("text_a", "text_b")).select("a", "b")
 
 
-def _candidates(members: DataFrame, labels: DataFrame | None, round_: int) -> DataFrame:
-    """Each member of a bucket with the bucket's hub, unless they are connected already."""
-    if round_ == 0:
-        fame = members.groupBy("id").agg(F.sum("size").alias("fame"))
-        order = F.struct("fame", "id")
-        hubs = members.join(fame, "id").groupBy("key").agg(F.max(order)["id"].alias("hub"))
-    else:
-        # Ids xor a number that depends on key and round: another first member each time.
-        scramble = F.xxhash64(F.lit(round_), F.col("key")).bitwiseAND(F.lit(ORDER_BITS))
-        hubs = members.groupBy("key").agg(F.min(F.col("id").bitwiseXOR(scramble)).alias("least")).select(
-            "key", F.col("least").bitwiseXOR(scramble).alias("hub")
-        )
-    pairs = members.join(hubs, "key").where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    if labels is not None:
-        for end in ("a", "b"):
-            label = labels.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
-            pairs = pairs.join(label, end, "left")
-        pairs = pairs.where("of_a is null or of_b is null or of_a <> of_b").select("a", "b")
-    return pairs
+def _first_candidates(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the member that shares the most keys with other texts."""
+    fame = members.groupBy("id").agg(F.sum("size").alias("fame"))
+    hubs = members.join(fame, "id").groupBy("key").agg(F.max(F.struct("fame", "id"))["id"].alias("hub"))
+    return members.join(hubs, "key").where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _next_candidates(members: DataFrame, labels: DataFrame, round_: int) -> DataFrame:
+    """Members with a pseudo-random one of their bucket, where the two are not connected yet.
+
+    Buckets whose members are all connected drop out before anything is paired.
+    """
+    placed = members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    # Ids xor a number that depends on key and round: another first member each time.
+    scramble = F.xxhash64(F.lit(round_), F.col("key")).bitwiseAND(F.lit(ORDER_BITS))
+    first = F.min(F.struct(F.col("id").bitwiseXOR(scramble).alias("order"), F.col("id").alias("hub"), F.col("component").alias("of_hub")))
+    open_ = placed.groupBy("key").agg(first.alias("x"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    pairs = placed.join(open_.select("key", "x.hub", "x.of_hub"), "key").where("component <> of_hub")
+    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
 def _text_names(text: str) -> dict[str, Column]:
@@ -145,9 +145,10 @@ def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int, sid
     once.join(wanted, ["h1", "h2"]).select("id", "text").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    labels, round_ = None, 0
+    labels, round_ = nodes.select("id", F.col("id").alias("component")), 0
     while True:
-        _confirmed(_candidates(members, labels, round_), texts, width, percent).write.parquet(f"{folder}/links/round={round_}")
+        pairs = _next_candidates(members, labels, round_) if round_ else _first_candidates(members)
+        _confirmed(pairs, texts, width, percent).write.parquet(f"{folder}/links/round={round_}")
         new = not spark.read.parquet(f"{folder}/links/round={round_}").isEmpty()
         if new:
             links = spark.read.parquet(f"{folder}/links")
@@ -156,11 +157,7 @@ def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int, sid
             break
         round_ += 1
 
-    found = nodes.select("h1", "h2", "least_key", "id")
-    if labels is None:
-        found = found.withColumn("component", F.col("id"))
-    else:
-        found = found.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    found = nodes.select("h1", "h2", "least_key", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     # The smallest key that is not null stands first; texts that share it are told apart by their names.
     order = F.struct(F.col("least_key").isNull().alias("none"), "least_key", "h1", "h2")
     least = found.groupBy("component").agg(F.min(order).alias("least"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm import perfect_hash
+from headway.llm.expressions import let
 from headway.session import new_run_dir
 from headway.sources.tables import read_table
 
@@ -116,7 +117,7 @@ def drop_common_lines(docs: DataFrame, text: str = "text", min_docs: int = 10) -
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
     return rows.withColumns(
         {
-            text: F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n"),
+            text: let(F.col("_lines"), lambda lines: F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")),
             "n_lines": F.size("_lines").cast("long"),
             "n_dropped": F.size("_dropped").cast("long"),
         }

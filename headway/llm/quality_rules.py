@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.expressions import let
 from headway.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -49,6 +50,36 @@ def _removed(text: Column, chars: str) -> Column:
     return (F.length(text) - F.length(F.translate(text, chars, ""))).cast("long")
 
 
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a 3-word window that occurs at least twice.
+
+    Each window becomes one long: its hash with the word's position in the low bits. Sorting brings
+    equal windows together and leaves 49 bits of hash for a text of 20,000 words.
+    """
+
+    def sorted_windows(hashes: Column, bits: Column) -> Column:
+        window = lambda h, i: F.call_function("shiftleft", F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)), bits).bitwiseOR(i.cast("long"))
+        return F.sort_array(F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), window))
+
+    def repeated(windows: Column, bits: Column) -> Column:
+        name = lambda x: F.call_function("shiftright", x, bits)
+        same = lambda x, other: F.coalesce(name(x) == name(other), F.lit(False))
+        found = F.filter(windows, lambda x, i: same(x, F.get(windows, i - 1)) | same(x, F.get(windows, i + 1)))
+        place = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(place)))
+
+    def covered(places: Column) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto"))
+        add = lambda s, p: F.struct((s["n"] + p + 3 - F.greatest(p, s["upto"])).alias("n"), (p + 3).alias("upto"))
+        return F.aggregate(places, start, add, lambda s: s["n"])
+
+    def count(hashes: Column) -> Column:
+        bits = F.length(F.bin(F.size(hashes).cast("long")))
+        return let(bits, lambda b: let(sorted_windows(hashes, b), lambda w: covered(repeated(w, b))))
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), count)
+
+
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add word, symbol, line and repetition statistics of each text.
 
@@ -57,9 +88,6 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     twice in the text) and the ratios that ``RULES`` name. A null text counts as empty; ratios of
     an empty text are 0. Columns of these names that the input already has are replaced. Repeated
     rows each get their own result.
-
-    Repeated windows are found by sorting one long per window: the window's hash with the word's
-    position in the low bits, which leaves 49 bits of hash for a text of 20,000 words.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     blank = r"[ \t-\r]+"
@@ -77,34 +105,15 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             "_upper": F.length(F.regexp_replace("_chars", r"[^\p{Lu}]+", "")),
             "_letters": F.length(F.regexp_replace("_chars", r"[^\p{L}]+", "")),
             "_exclaimed": F.size(F.filter("_words", lambda w: F.endswith(w, F.lit("!!")))),
-            "_bits": F.length(F.bin(F.size("_words").cast("long"))),
-            "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
+            "n_repeat_words": _repeated_words(F.col("_words")),
         }
     )
-    windows = F.expr(
-        """sort_array(transform(slice(_hashes, 1, greatest(size(_hashes) - 2, 0)), (h, i) ->
-             shiftleft(xxhash64(h, get(_hashes, i + 1), get(_hashes, i + 2)), _bits) | i))"""
-    )
-    stats = stats.withColumn("_windows", windows)
-    repeated = F.expr(
-        """sort_array(transform(
-             filter(_windows, (x, i) ->
-               coalesce(shiftright(x, _bits) = shiftright(get(_windows, i - 1), _bits), false)
-               or coalesce(shiftright(x, _bits) = shiftright(get(_windows, i + 1), _bits), false)),
-             x -> x & (shiftleft(1L, _bits) - 1)))"""
-    )
-    stats = stats.withColumn("_repeated", repeated)
-    covered = F.expr(
-        """aggregate(_repeated, named_struct('n', 0L, 'upto', 0L), (s, p) -> named_struct(
-             'n', s.n + p + 3 - greatest(p, s.upto), 'upto', p + 3), s -> s.n)"""
-    )
 
     def ratio(part: str, whole: str) -> Column:
         return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
 
     return stats.withColumns(
         {
-            "n_repeat_words": covered,
             "mean_word_length": ratio("word_chars", "n_words"),
             "symbols_per_word": ratio("n_symbols", "n_words"),
             "stop_word_ratio": ratio("_stop", "n_words"),

@@ -35,6 +35,8 @@ STEMS = range(4, 8)
 MISSPELLED_FROM = 5
 #: Characters on either side of a term that tell quotation from abuse, and what a quoted term counts.
 WINDOW, QUOTED_WEIGHT = 60, 0.2
+#: What a misspelled term counts.
+MISSPELLED_WEIGHT = 0.7
 OPENING = re.compile(r"[\"“„«][^\"”»\n]*$")
 CLOSING = re.compile(r"^[^\"“„«\n]*[\"”»]")
 REPORTED = re.compile(r"\b(?:said|says|wrote|called|quote[sd]?|reported|the (?:word|term|insult|slur))\b")
@@ -135,7 +137,7 @@ def is_quoted(text: str, start: int, length: int) -> bool:
     return bool(OPENING.search(before) and CLOSING.search(after) or REPORTED.search(before))
 
 
-def _found(texts: pa.Array, automaton: TermAutomaton) -> list[dict]:
+def _found(texts: pa.Array, automaton: TermAutomaton, innocent: frozenset[str]) -> list[dict]:
     """Weighted counts and spans of each text; the texts are read as one."""
     lower = [(t or "").replace("İ", "i").lower() for t in texts.to_pylist()]
     joined = "\n".join(lower)
@@ -144,22 +146,27 @@ def _found(texts: pa.Array, automaton: TermAutomaton) -> list[dict]:
     for start, length, edits in zip(*(x.tolist() for x in automaton.find(joined)), strict=True):
         i = int(np.searchsorted(ends, start, side="right"))
         offset = start - (int(ends[i - 1]) if i else 0)
+        if edits and lower[i][offset : offset + length] in innocent:
+            continue
         quoted = is_quoted(lower[i], offset, length)
         out[i]["misspelled" if edits else "abuse"] += QUOTED_WEIGHT if quoted else 1.0
         out[i]["spans"].append({"start": offset, "length": length, "edits": edits, "quoted": quoted})
     return out
 
 
-def find_terms(docs: DataFrame, automaton: TermAutomaton, text: str = "text") -> DataFrame:
-    """Add ``toxic_terms``: weighted counts of terms and misspelled terms, and where they stand."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+def find_terms(docs: DataFrame, automaton: TermAutomaton, innocent: frozenset[str] = frozenset(), text: str = "text") -> DataFrame:
+    """Add ``toxic_terms``: weighted counts of terms and misspelled terms, and where they stand.
+
+    ``innocent`` words are no misspellings, however near to a term they are.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((automaton, innocent))
 
     @F.arrow_udf(SPANS)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         span = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("edits", pa.int32()), ("quoted", pa.bool_())])
         kind = pa.struct([("abuse", pa.float64()), ("misspelled", pa.float64()), ("spans", pa.list_(span))])
         for batch in batches:
-            yield pa.concat_arrays([pa.array(_found(part, shared.value), kind) for part in slices(batch)])
+            yield pa.concat_arrays([pa.array(_found(part, *shared.value), kind) for part in slices(batch)])
 
     return docs.withColumn("toxic_terms", found(F.col(text)))
 
@@ -205,14 +212,14 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    """An automaton and the weights of its counts."""
+    """An automaton, words that it must not take for misspelled terms, and the weight of what it finds."""
 
-    def __init__(self, automaton: TermAutomaton, weights: np.ndarray):
-        self.automaton, self.weights = automaton, [float(w) for w in weights]
+    def __init__(self, automaton: TermAutomaton, innocent: frozenset[str], weights: np.ndarray):
+        self.automaton, self.innocent, self.weights = automaton, innocent, [float(w) for w in weights]
 
     def score(self, terms: Column) -> Column:
-        a, b, bias = self.weights
-        return 1 / (1 + F.exp(-(F.log1p(terms["abuse"]) * a + F.log1p(terms["misspelled"]) * b + bias)))
+        weight, bias = self.weights
+        return 1 / (1 + F.exp(-(F.log1p(terms["abuse"] + MISSPELLED_WEIGHT * terms["misspelled"]) * weight + bias)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
@@ -227,11 +234,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample
     texts = docs.select(key, "text").dropna().join(sample, key).select("text", "toxic")
     terms, stems = learn_terms(texts)
     automaton = TermAutomaton(sorted({*FIRST_TERMS, *terms}), stems)
-    counts = find_terms(texts, automaton).select("toxic", "toxic_terms.abuse", "toxic_terms.misspelled").toArrow()
+    # Words near a term that texts without toxicity use are words of their own.
+    span = F.explode("toxic_terms.spans").alias("x")
+    near = find_terms(texts.where("toxic = 0"), automaton).select("text", span).where("x.edits > 0")
+    word = F.lower(F.substring("text", F.col("x.start") + 1, F.col("x.length")))
+    innocent = frozenset(r.word for r in near.select(word.alias("word")).distinct().collect())
+    counts = find_terms(texts, automaton, innocent).select("toxic", "toxic_terms.abuse", "toxic_terms.misspelled").toArrow()
     y = counts["toxic"].to_numpy().astype(float)
     if len(y) == 0 or y.min() == y.max():
-        return ToxicityModel(automaton, np.array([4.0, 2.0, -2.0]))
-    return ToxicityModel(automaton, _fit_logistic(np.log1p(np.column_stack([counts["abuse"], counts["misspelled"]])), y))
+        return ToxicityModel(automaton, innocent, np.array([4.0, -2.0]))
+    found = counts["abuse"].to_numpy() + MISSPELLED_WEIGHT * counts["misspelled"].to_numpy()
+    return ToxicityModel(automaton, innocent, _fit_logistic(np.log1p(found)[:, None], y))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -240,7 +253,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Null and empty texts have no terms and get the lowest score. Columns of the two names are
     replaced; repeated rows each get the same result.
     """
-    return find_terms(docs, model.automaton, text).withColumn("toxicity", model.score(F.col("toxic_terms")))
+    return find_terms(docs, model.automaton, model.innocent, text).withColumn("toxicity", model.score(F.col("toxic_terms")))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

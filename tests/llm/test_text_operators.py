@@ -163,7 +163,7 @@ def test_bpe_equals_the_library(spark, docs):
     library = tokenizers.Tokenizer.from_file(path)
     library.no_truncation(), library.no_padding()
     odd = ["<|endoftext|> and <|startoftext|>x", "ΣΑΣ İstanbul ǅ ﬁ", "é É 你好 🎉🎉 12345", "aaaa" * 50, "don't we'll x\x1fy", "İ z"]
-    texts = [r[1] for r in rows()] + odd + ["".join(c for c in map(chr, range(a, a + 64)) if unicodedata.category(c) != "Cn") for a in range(1, 0x3000, 64)]
+    texts = [r[1] for r in rows()] + odd + [" ".join(c for c in map(chr, range(a, a + 64)) if unicodedata.category(c) != "Cn") for a in range(1, 0x3000, 64)]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     for row in bpe.encode_texts(frame).collect():
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids

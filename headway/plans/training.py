@@ -229,13 +229,15 @@ def evaluate_version(spark: SparkSession, model_store: str, registry_root: str,
         "n", "mae", "rmse", "r2", "mape", *[f"{k}_pass" for k in thresholds], "passed", at.alias("evaluated_at"),
     )
     replace_table(scored, f"{results_root}/predictions/{name}/{chosen['version']}")
-    append_table(charts.actual_vs_predicted(scored), f"{results_root}/actual_vs_predicted")
-    append_table(charts.residual_profile(scored), f"{results_root}/residual_profile")
-    append_table(result, f"{results_root}/evaluations")
+    # A version can be evaluated again; each evaluation's rows carry an id of their own.
+    evaluation = uuid.uuid4().hex
+    for table, rows in (("actual_vs_predicted", charts.actual_vs_predicted(scored)),
+                        ("residual_profile", charts.residual_profile(scored)), ("evaluations", result)):
+        append_table(rows.withColumn("evaluation_id", F.lit(evaluation)), f"{results_root}/{table}")
     scored.unpersist()
-    return spark.read.parquet(f"{results_root}/evaluations").where(
-        (F.col("name") == name) & (F.col("version") == int(chosen["version"]))
-    ).drop("evaluated_at")
+    return spark.read.parquet(f"{results_root}/evaluations").where(F.col("evaluation_id") == evaluation).drop(
+        "evaluated_at", "evaluation_id"
+    )
 
 
 def evaluate_model_version(spark: SparkSession, folder: str) -> DataFrame:

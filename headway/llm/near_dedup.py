@@ -8,8 +8,13 @@ and a link is confirmed on the full sets.
 Groups of similar texts can be very large, so candidates are not paired with each other. In every
 key's bucket each text is compared with one member, the hub: first the member that shares the most
 keys with others, then, round after round, a pseudo-random one, different for every key. Only texts
-not yet connected are compared, and the rounds end when one adds no link. Work in a bucket thus
-grows with its size, not with its square.
+not yet connected are compared. Once rounds find few new links, the texts outside the largest
+component of each bucket are compared with all others there that they are still not connected to, so
+no candidate is left out. Similar texts are connected by then, and work in a bucket grows with its
+size times the number of its outsiders.
+
+Texts are read for a comparison only if it can succeed: a text's windows set bits in a small map by
+their hash, and each bit that only one of two texts has stands for a window that is not in common.
 """
 
 from __future__ import annotations
@@ -30,14 +35,21 @@ from headway.sources.tables import read_table
 
 #: Values in each of the two collections, and hashes in a value.
 SIDE, HASHES = 8, 2
-SKETCH = "struct<n_shingles: long, left: array<long>, right: array<long>>"
+SKETCH = "struct<n_shingles: long, left: array<long>, right: array<long>, bits: array<long>>"
+#: Numbers of 64 bits in a text's map of windows.
+MAP = 8
+#: A round of hubs that adds less than this part of all links is the last one.
+FEW_LINKS = 0.05
 ORDER_BITS = (1 << 62) - 1
 
 
 def _sketch(texts: pa.Array, width: int, side: int) -> pa.StructArray:
     windows, sizes = shingle_hashes(texts, width)
+    sets = [np.unique(windows[e - n : e]) for e, n in zip(np.cumsum(sizes), sizes, strict=True)]
+    windows, sizes = np.concatenate([windows[:0], *sets]), np.array([len(x) for x in sets], np.int64)
     ends = np.cumsum(sizes)
-    distinct = [len(np.unique(windows[e - n : e])) for e, n in zip(ends, sizes, strict=True)]
+    bits = np.zeros((len(texts), 64 * MAP), bool)
+    bits[np.repeat(np.arange(len(texts)), sizes), (windows % np.uint64(64 * MAP)).astype(np.int64)] = True
     full = np.flatnonzero(sizes)
     lowest = np.zeros((2 * side * HASHES, len(texts)), np.uint64)
     for k in range(len(lowest) if len(full) else 0):
@@ -48,7 +60,8 @@ def _sketch(texts: pa.Array, width: int, side: int) -> pa.StructArray:
         values = mix(values ^ lowest[k::HASHES], k)
     offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * side)
     halves = [pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(v.T).reshape(-1).view(np.int64))) for v in (values[:side], values[side:])]
-    return pa.StructArray.from_arrays([pa.array(distinct, pa.int64()), *halves], names=["n_shingles", "left", "right"])
+    halves.append(pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * MAP), pa.array(np.packbits(bits, axis=1).reshape(-1).view(np.int64))))
+    return pa.StructArray.from_arrays([pa.array(sizes), *halves], names=["n_shingles", "left", "right", "bits"])
 
 
 def _similar(a: pa.Array, b: pa.Array, width: int, percent: int) -> np.ndarray:
@@ -65,6 +78,18 @@ def _similar(a: pa.Array, b: pa.Array, width: int, percent: int) -> np.ndarray:
     return out
 
 
+def _flat(prefix: str) -> list[Column]:
+    """Size and map of the column ``sketch`` as plain numbers, which a join condition reads fastest."""
+    return [F.col("sketch.n").alias(f"{prefix}_n"), *(F.get("sketch.bits", F.lit(k)).alias(f"{prefix}_{k}") for k in range(MAP))]
+
+
+def _room(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and maps of two texts leave room for enough common windows."""
+    apart = " + ".join(f"bit_count({a}_{k} ^ {b}_{k})" for k in range(MAP))
+    sizes = f"least({a}_n, {b}_n) * 100 >= greatest({a}_n, {b}_n) * {percent}"
+    return F.expr(f"{sizes} and ({a}_n + {b}_n - ({apart})) * {100 + percent} >= ({a}_n + {b}_n) * {2 * percent}")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar."""
 
@@ -77,7 +102,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
                 start += len(part)
             yield pa.array(np.concatenate(found))
 
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(side), *_flat(side)), side)
+    with_a = pairs.where(_room("a", "b", percent)).select("a", "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.where(similar("text_a", "text_b")).select("a", "b")
 
@@ -89,12 +116,16 @@ def _first_candidates(members: DataFrame) -> DataFrame:
     return members.join(hubs, "key").where("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
+def _placed(members: DataFrame, labels: DataFrame) -> DataFrame:
+    return members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+
+
 def _next_candidates(members: DataFrame, labels: DataFrame, round_: int) -> DataFrame:
     """Members with a pseudo-random one of their bucket, where the two are not connected yet.
 
     Buckets whose members are all connected drop out before anything is paired.
     """
-    placed = members.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    placed = _placed(members, labels)
     # Ids xor a number that depends on key and round: another first member each time.
     scramble = F.xxhash64(F.lit(round_), F.col("key")).bitwiseAND(F.lit(ORDER_BITS))
     first = F.min(F.struct(F.col("id").bitwiseXOR(scramble).alias("order"), F.col("id").alias("hub"), F.col("component").alias("of_hub")))
@@ -103,6 +134,21 @@ def _next_candidates(members: DataFrame, labels: DataFrame, round_: int) -> Data
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
+def _last_candidates(members: DataFrame, labels: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket's members that are not connected yet and can be similar.
+
+    The join itself tests the maps, so other pairs are never rows.
+    """
+    placed = _placed(members, labels)
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+    open_ = placed.join(main.where("parts > 1"), "key").join(texts.select("id", *_flat("own")), "id")
+    outside = open_.where("component <> main").select("key", F.col("id").alias("other"), F.col("component").alias("of_other"), *(F.col(f"own_{c}").alias(f"of_{c}") for c in ("n", *range(MAP))))
+    apart = F.expr("component <> of_other and (component = main or id < other)")
+    pairs = open_.join(outside, "key").where(apart & _room("own", "of", percent))
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _text_names(text: str) -> dict[str, Column]:
     """128 bits of hash that name a text."""
     return {"h1": F.xxhash64(text), "h2": F.xxhash64(F.lit("second"), F.col(text))}
@@ -124,38 +170,44 @@ def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int, sid
             yield pa.concat_arrays([_sketch(part, width, side) for part in slices(batch)])
 
     docs.select(F.col(key).alias("key"), *(c.alias(n) for n, c in names.items()), sketch(F.col(text)).alias("s")).select(
-        "key", "h1", "h2", "s.*"
+        "key", "h1", "h2", "s.n_shingles", F.struct(F.col("s.n_shingles").alias("n"), "s.left", "s.right", "s.bits").alias("sketch")
     ).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 
     # Copies of one text are one node; its number is fixed by writing it.
     nodes = rows.where("n_shingles > 0").groupBy("h1", "h2").agg(
-        F.min("key").alias("least_key"), F.first("left").alias("left"), F.first("right").alias("right")
+        F.min("key").alias("least_key"), F.first("sketch").alias("sketch")
     )
     nodes.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
 
-    keys = F.expr("flatten(transform(left, (l, i) -> transform(right, (r, j) -> xxhash64(i, j, l, r))))")
+    keys = F.expr("flatten(transform(sketch.left, (l, i) -> transform(sketch.right, (r, j) -> xxhash64(i, j, l, r))))")
     keyed = nodes.select("id", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     keyed.join(shared, "key").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    wanted = nodes.join(members.select("id").distinct(), "id", "left_semi").select("h1", "h2", "id")
+    wanted = nodes.join(members.select("id").distinct(), "id", "left_semi").select("h1", "h2", "id", "sketch")
     once = docs.select(F.col(text).alias("text"), *(c.alias(n) for n, c in names.items())).groupBy("h1", "h2").agg(F.first("text").alias("text"))
-    once.join(wanted, ["h1", "h2"]).select("id", "text").write.parquet(f"{folder}/texts")
+    once.join(wanted, ["h1", "h2"]).select("id", "sketch", "text").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
-    labels, round_ = nodes.select("id", F.col("id").alias("component")), 0
-    while True:
-        pairs = _next_candidates(members, labels, round_) if round_ else _first_candidates(members)
+    labels = nodes.select("id", F.col("id").alias("component"))
+
+    def link(pairs: DataFrame, round_: int) -> tuple[DataFrame, bool]:
+        """Labels after comparing the pairs, and whether that added more than a few links."""
         _confirmed(pairs, texts, width, percent).write.parquet(f"{folder}/links/round={round_}")
-        new = not spark.read.parquet(f"{folder}/links/round={round_}").isEmpty()
-        if new:
-            links = spark.read.parquet(f"{folder}/links")
-            labels = connected_components(links, f"{folder}/components-{round_}")
-        if not new and round_:
-            break
+        new = spark.read.parquet(f"{folder}/links/round={round_}").count()
+        if not new:
+            return labels, False
+        links = spark.read.parquet(f"{folder}/links")
+        return connected_components(links, f"{folder}/components-{round_}"), new > FEW_LINKS * links.count()
+
+    labels, many = link(_first_candidates(members), 0)
+    round_ = 1
+    while many:
+        labels, many = link(_next_candidates(members, labels, round_), round_)
         round_ += 1
+    labels, _ = link(_last_candidates(members, labels, texts, percent), round_)
 
     found = nodes.select("h1", "h2", "least_key", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     # The smallest key that is not null stands first; texts that share it are told apart by their names.

@@ -15,7 +15,7 @@ from headway.model.artifact import TripModel, model_path
 from headway.model.scoring import score
 from headway.operators import charts, registry, splits, tracking
 from headway.operators.features import FEATURES, LABEL, synthetic_columns, trip_features
-from headway.operators.feed import apply_codes, code_table, trip_route_join
+from headway.operators.feed import apply_codes, code_table
 from headway.operators.scaling import apply_scaler, fit_scaler
 from headway.plans import feed
 from headway.sources import gtfs
@@ -30,19 +30,21 @@ SPLIT_COLUMNS = ["trip_id", "split", LABEL, *FEATURES]
 def coded_trips(spark: SparkSession, folder: str, seed: int = 42, trips: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Joined trips with the seeded columns and route_type codes, and the code table used.
 
-    ``trips`` replaces the folder's trips table (for example an ingested one).
+    The codes are those of route types that occur in trips. They are put on the routes, so trips
+    meet another table only once. ``trips`` replaces the folder's typed trips.
     """
-    typed = feed.trips(spark, folder) if trips is None else gtfs.typed_trips(trips)
-    joined = trip_route_join(typed, feed.routes(spark, folder))
-    codes = code_table(joined, "route_type")
-    coded = apply_codes(synthetic_columns(joined, seed), "route_type", codes)
-    return coded, codes
+    typed = feed.trips(spark, folder) if trips is None else trips
+    routes = feed.routes(spark, folder)
+    codes = code_table(routes.join(typed, "route_id", "left_semi"), "route_type")
+    coded = apply_codes(routes, "route_type", codes).select("route_id", "route_type_code")
+    joined = synthetic_columns(typed.select("trip_id", "route_id"), seed).join(coded, "route_id", "left")
+    return joined.withColumn("route_type_code", F.coalesce("route_type_code", F.lit(-1))), codes
 
 
 def synthetic(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded stand-in duration, distance and passengers of every trip, clipped, with the speed."""
-    coded, _ = coded_trips(spark, folder)
-    return coded.select("trip_id", "duration_min", "distance_km", "passenger_count", "speed_kmh")
+    columns = synthetic_columns(feed.trips(spark, folder))
+    return columns.select("trip_id", "duration_min", "distance_km", "passenger_count", "speed_kmh")
 
 
 def features_table(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
@@ -53,27 +55,25 @@ def features_table(spark: SparkSession, folder: str, seed: int = 42) -> DataFram
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Exact, reproducible train and test assignment of every trip."""
-    return splits.train_test_split(features_table(spark, folder), "trip_id", 0.2, 42)
+    return splits.train_test_split(feed.trips(spark, folder).select("trip_id"), "trip_id", 0.2, 42)
 
 
 def validation_split(spark: SparkSession, folder: str) -> DataFrame:
     """Train, validation and test assignment of every trip."""
-    return splits.train_test_split(features_table(spark, folder), "trip_id", 0.2, 42, validation_split=0.2)
+    return splits.train_test_split(feed.trips(spark, folder).select("trip_id"), "trip_id", 0.2, 42, validation_split=0.2)
 
 
-def store_splits(features: DataFrame, split: DataFrame, path: str) -> DataFrame:
+def store_splits(rows: DataFrame, path: str) -> DataFrame:
     """Write feature rows partitioned by split, replacing earlier contents; returns the table read back."""
-    rows = features.join(split, on="trip_id", how="inner").select(*SPLIT_COLUMNS)
+    rows = rows.select(*SPLIT_COLUMNS)
     replace_table(rows, path, ["split"])
-    schema = rows.schema
-    return features.sparkSession.read.schema(schema).parquet(path).select(*SPLIT_COLUMNS)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*SPLIT_COLUMNS)
 
 
 def write_trip_splits(spark: SparkSession, folder: str, path: str | None = None, seed: int = 42) -> DataFrame:
     """Feature rows stored partitioned by split, read back."""
-    feats = features_table(spark, folder, seed)
-    split = splits.train_test_split(feats, "trip_id", 0.2, seed, validation_split=0.2)
-    return store_splits(feats, split, path or f"{new_run_dir(spark, 'splits')}/trip_splits")
+    split = splits.train_test_split(features_table(spark, folder, seed), "trip_id", 0.2, seed, 0.2, feed.trips(spark, folder))
+    return store_splits(split, path or f"{new_run_dir(spark, 'splits')}/trip_splits")
 
 
 def store_scaler(spark: SparkSession, scaler: dict[str, tuple[float, float]], path: str) -> None:
@@ -126,11 +126,11 @@ def train_trip_model_job(spark: SparkSession, folder: str, work: str, model_name
     config = config or trainer.TrainConfig()
     at_ms = int(time.time() * 1000)
     run_id = uuid.uuid4().hex
-    coded, codes = coded_trips(spark, folder, config.seed, trips)
-    feats = trip_features(coded)
-    split = splits.train_test_split(feats, "trip_id", test_size, config.seed, validation_split=validation_share)
+    typed = feed.trips(spark, folder) if trips is None else gtfs.typed_trips(trips)
+    coded, codes = coded_trips(spark, folder, config.seed, typed)
+    split = splits.train_test_split(trip_features(coded), "trip_id", test_size, config.seed, validation_share, typed)
     splits_path = f"{work}/trip_splits"
-    table = store_splits(feats, split, splits_path)
+    table = store_splits(split, splits_path)
     scaler = fit_scaler(table.where(F.col("split") == "train"), FEATURES)
     store_scaler(spark, scaler, f"{work}/scaler")
     scaled = apply_scaler(table, scaler)

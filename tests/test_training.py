@@ -104,9 +104,6 @@ def test_train_trip_model_passes_acceptance(spark, sf001):
     assert 1 <= out.epochs <= 50
 
 
-
-
-
 @pytest.mark.parametrize("name", ["synthetic", "features_table", "train_test_split", "validation_split",
                                   "write_trip_splits", "standard_scale"])
 def test_feature_jobs_match_sql(spark, sf001, odd, name):
@@ -127,28 +124,25 @@ def _toy_rows(spark, n=400):
     return spark.createDataFrame(rows, "trip_id string, split string, a double, b double, label double")
 
 
-def test_one_task_path_equals_per_epoch_rounds(spark):
+@pytest.mark.parametrize("shards", [1, 4])
+def test_training_learns_and_does_not_depend_on_partitioning(spark, shards):
     from headway.model.training import TrainConfig, fit
-    rows = _toy_rows(spark)
-    base = dict(hidden=(8,), dropout=(0.1,), max_epochs=6, patience=2, seed=1)
-    a = fit(rows, ["a", "b"], config=TrainConfig(**base))
-    b = fit(rows, ["a", "b"], config=TrainConfig(**base, one_task_for_one_shard=False))
-    assert a.epochs == b.epochs and np.allclose(a.params, b.params)
-    assert [round(h["val_loss"], 9) for h in a.history] == [round(h["val_loss"], 9) for h in b.history]
+    rows = _toy_rows(spark, 800)
+    cfg = TrainConfig(hidden=(16,), dropout=(0.0,), max_epochs=12, patience=5, seed=2, shards=shards)
+    a = fit(rows, ["a", "b"], config=cfg)
+    assert min(h["val_loss"] for h in a.history) < a.history[0]["val_loss"] / 3
+    assert a.best_epoch == min(a.history, key=lambda h: h["val_loss"])["epoch"]
+    b = fit(rows.repartition(5), ["a", "b"], config=cfg)
+    assert np.allclose(a.params, b.params) and a.epochs == b.epochs
 
 
-def test_sharded_training_averages_and_learns(spark):
+def test_training_without_validation_rows_or_with_empty_shards(spark):
     from headway.model.training import TrainConfig, fit
-    rows = _toy_rows(spark, 800)
-    cfg = TrainConfig(hidden=(16,), dropout=(0.0,), max_epochs=30, patience=5, seed=2, shard_rows=200)
-    r = fit(rows, ["a", "b"], config=cfg)
-    assert r.n_shards == 4
-    assert min(h["val_loss"] for h in r.history) < r.history[0]["val_loss"] / 3
-    cfg2 = TrainConfig(hidden=(16,), dropout=(0.0,), max_epochs=3, patience=5, seed=2, shard_rows=200,
-                       driver_average_shards=1)
-    r1 = fit(rows, ["a", "b"], config=TrainConfig(**{**cfg2.__dict__, "driver_average_shards": 16}))
-    r2 = fit(rows, ["a", "b"], config=cfg2)
-    assert np.allclose(r1.params, r2.params)
+    rows = _toy_rows(spark, 4).where("split = 'train'")
+    out = fit(rows, ["a", "b"], config=TrainConfig(hidden=(4,), dropout=(0.1,), max_epochs=2, shards=32))
+    assert out.epochs == 2 and out.best_epoch == 1 and np.isfinite(out.params).all()
+    with pytest.raises(ValueError):
+        fit(rows.where("false"), ["a", "b"])
 
 
 def test_prediction_does_not_depend_on_batch():

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from headway.sources.gtfs import WEEKDAYS
+
 ROUTE_ATTRIBUTES = ["route_short_name", "agency_id", "route_long_name", "route_type"]
 
 
@@ -40,6 +42,23 @@ def orphan_trips(trips: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def daily_service_level(trips: DataFrame, calendar: DataFrame, agency: DataFrame) -> DataFrame:
+    """Trips and known routes per service date and operator, from trips joined to their routes.
+
+    A trip runs on the days of a valid service between its first and last date, both included. Trips
+    are counted per service and route before they meet the dates.
+    """
+    per_route = trips.groupBy("service_id", "agency_id", F.when(F.col("has_route"), F.col("route_id")).alias("route_id")).agg(F.count("*").alias("n"))
+    dates = calendar.where("valid").withColumn("service_date", F.explode(F.sequence("start_date", "end_date")))
+    running = dates.where(F.get(F.array(*WEEKDAYS), F.weekday("service_date"))).select("service_id", "service_date")
+    levels = per_route.join(running, "service_id").groupBy("service_date", "agency_id").agg(
+        F.sum("n").alias("n_trips"), F.count_distinct("route_id").alias("n_routes")
+    )
+    return levels.join(agency.select("agency_id", "agency_name"), "agency_id", "left").select(
+        "service_date", "agency_id", "agency_name", "n_trips", "n_routes"
+    )
+
+
 def feed_counts(tables: dict[str, DataFrame], joined: DataFrame) -> DataFrame:
     """Stored row count of each feed table (repeats included) and of the joined trip set."""
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for name, df in tables.items()]

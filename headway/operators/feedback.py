@@ -28,15 +28,17 @@ def latest_feedback(feedback: DataFrame) -> DataFrame:
     )
 
 
-def feedback_join(serving_log: DataFrame, feedback: DataFrame) -> DataFrame:
+def feedback_join(serving_log: DataFrame, feedback: DataFrame, more: list[str] | None = None) -> DataFrame:
     """Each distinct served prediction with its latest observed value; feedback for unknown ids is ignored.
 
     Both sides are reduced per prediction_id before the join, so the join
-    shuffles one row per id on each side and reuses that partitioning.
+    shuffles one row per id on each side and reuses that partitioning. ``more``
+    names further columns of the log to keep.
     """
-    served = distinct_predictions(serving_log, SERVED_COLUMNS)
+    columns = [*SERVED_COLUMNS, *(more or [])]
+    served = distinct_predictions(serving_log, columns)
     out = served.join(latest_feedback(feedback), on="prediction_id", how="left")
-    return out.select(*SERVED_COLUMNS, "actual_value", "feedback_at",
+    return out.select(*columns, "actual_value", "feedback_at",
                       F.coalesce(F.col("n_feedback"), F.lit(0)).cast("bigint").alias("n_feedback"))
 
 

@@ -44,6 +44,11 @@ def orphan_trips(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ops.orphan_trips(trips(spark, folder), routes(spark, folder))
 
 
+def daily_service_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and routes that each operator runs on every service date."""
+    return feed_ops.daily_service_level(trip_route_join(spark, folder), calendar(spark, folder), agency(spark, folder))
+
+
 def feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored row counts of the feed tables and the joined trip count."""
     stored = {name: read_table(spark, folder, name) for name in ["agency", "calendar", "routes", "trips"]}
@@ -119,6 +124,17 @@ SELECT t.trip_id, t.route_id, CASE WHEN t.route_id IS NULL THEN 'no_route' ELSE
 FROM t WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.route_id = t.route_id)
 """
 
+DAILY_SERVICE_LEVEL_SQL = f"""
+WITH c AS (SELECT *, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS service_date
+  FROM ({TYPED_CALENDAR_SQL}) WHERE valid),
+runs_on AS (SELECT service_id, service_date FROM c
+  WHERE CASE isodow(service_date) WHEN 1 THEN monday WHEN 2 THEN tuesday WHEN 3 THEN wednesday WHEN 4 THEN thursday
+    WHEN 5 THEN friday WHEN 6 THEN saturday ELSE sunday END)
+SELECT service_date, t.agency_id, a.agency_name, count(*) AS n_trips, count(DISTINCT CASE WHEN has_route THEN route_id END) AS n_routes
+FROM ({TRIP_ROUTE_JOIN_SQL}) t JOIN runs_on USING (service_id) LEFT JOIN ({TYPED_AGENCY_SQL}) a ON t.agency_id = a.agency_id
+GROUP BY ALL
+"""
+
 FEED_COUNTS_SQL = f"""
 SELECT 'agency' AS table_name, count(*) AS n_rows FROM agency
 UNION ALL SELECT 'calendar', count(*) FROM calendar

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.columns import nan_to_null
 from headway.operators import health
 from headway.sources.tables import read_table
 
@@ -65,6 +66,25 @@ def rollback_guards(spark: SparkSession, folder: str, enabled: bool = True, as_o
     return guarded.select("model_name", "model_version", "window_start", "rollback", "blocked_by", "rollback_allowed")
 
 
+def daily_rollback_windows(log: DataFrame, min_requests: int = 100) -> DataFrame:
+    """Health, rollback decision and what blocks it per model version and UTC day of a prediction log.
+
+    Days gather enough requests to judge versions whose hours are too quiet. Each day is judged as it
+    closes, so none is stale.
+    """
+    rows = health.distinct_predictions(log.withColumn("latency_ms", nan_to_null("latency_ms")))
+    decided = health.with_rollback_decision(health.health_windows(rows, "1 day"))
+    return health.with_rollback_guards(decided, None, min_requests=min_requests).select(
+        *health.HEALTH_COLUMNS, "rollback", "reason", "blocked_by", "rollback_allowed"
+    )
+
+
+def rollback_windows_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rollback decisions over the prediction log and the busy log kept for trying out the monitor."""
+    replay = read_table(spark, folder, "replay_log")
+    return daily_rollback_windows(serving_log(spark, folder).select(*health.LOG_COLUMNS).unionByName(replay.select(*health.LOG_COLUMNS)))
+
+
 def serving_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Serving counters and the cumulative latency histogram per model version."""
     return health.serving_metrics(read_table(spark, folder, "serving_log"))
@@ -112,6 +132,20 @@ FROM (SELECT d.*, CASE WHEN error_rate IS NULL OR latency_p95_ms IS NULL THEN 'm
   FROM d, a)
 """
 
+ROLLBACK_WINDOWS_DAILY_SQL = """
+WITH l AS (SELECT * FROM serving_log UNION SELECT * FROM replay_log),
+w AS (SELECT model_name, model_version, to_timestamp(floor(epoch(ts) / 86400) * 86400) AS window_start,
+    to_timestamp(floor(epoch(ts) / 86400) * 86400 + 86400) AS window_end, count(*) AS request_count,
+    avg(CASE WHEN status = 'error' THEN 1.0 ELSE 0.0 END) AS error_rate,
+    quantile_cont(CASE WHEN CAST(latency_ms AS VARCHAR) NOT LIKE '%nan' THEN latency_ms END, 0.95) AS latency_p95_ms
+  FROM l GROUP BY ALL),
+d AS (SELECT *, CASE WHEN error_rate > 0.05 THEN 'error_rate' WHEN latency_p95_ms > 200 THEN 'latency' ELSE 'healthy' END AS reason,
+    CASE WHEN latency_p95_ms IS NULL THEN 'missing_metrics' WHEN request_count < 100 THEN 'low_traffic' END AS blocked_by FROM w)
+SELECT model_name, model_version, window_start, window_end, request_count, error_rate, latency_p95_ms,
+  reason <> 'healthy' AS rollback, reason, blocked_by, reason <> 'healthy' AND blocked_by IS NULL AS rollback_allowed
+FROM d
+"""
+
 SERVING_METRICS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM serving_log),
 b AS (SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0, 'infinity'::DOUBLE]) AS le),

@@ -112,6 +112,63 @@ def typed_calendar(raw: DataFrame) -> DataFrame:
     return typed.withColumn("valid", valid).distinct()
 
 
+#: Columns of the feed files that are read together, by type.
+TEXT_FIELDS = ["agency_id", "agency_name", "agency_url", "agency_timezone", "service_id"]
+ROUTE_FIELDS = ["route_id", "route_short_name", "route_long_name"]
+SERVICE_TIME = r"^\s*([0-9]+):([0-5][0-9]):([0-5][0-9])\s*$"
+
+
+def _service_time(c: str):
+    """Seconds since the service day began; 25:10:00 is ten past one on the next day."""
+    part = [F.regexp_extract(c, SERVICE_TIME, k).try_cast("int") for k in (1, 2, 3)]
+    return part[0] * 3600 + part[1] * 60 + part[2]
+
+
+def _decimal(c: str):
+    v = F.trim(F.col(c))
+    return F.when(v.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), v.try_cast("double"))
+
+
+def _csv_fields(line):
+    """Fields of a line of comma-separated text, in which quoted ones may hold commas and doubled quotes."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]++|"")*+"|[^,]*+)'), F.lit(1))
+    return F.transform(raw, lambda x: F.when(x.startswith('"'), F.replace(F.regexp_replace(x, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(x))
+
+
+def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the text files of many feeds, ``<folder>/<feed_id>/<table>.txt``, as typed rows.
+
+    Each file's first line names its columns, in any order. Fields that a file lacks are null, unknown
+    ones are ignored, repeated lines stay, and what does not parse is null.
+    """
+    path = F.split("_metadata.file_path", "/")
+    lines = spark.read.text(f"{folder.rstrip('/')}/*/*.txt").select(
+        F.regexp_replace("value", "^\ufeff", "").alias("line"), F.element_at(path, -2).alias("feed_id"),
+        F.regexp_replace(F.element_at(path, -1), "[.]txt$", "").alias("table_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
+    )
+    file = ["feed_id", "table_name"]
+    headers = lines.where("block = 0").groupBy(*file).agg(F.min_by("line", "row").alias("header"))
+    named = lines.join(headers.withColumn("names", F.transform(_csv_fields(F.col("header")), F.trim)), file)
+    fields = named.where("line <> '' and line <> header").select(*file, "names", _csv_fields(F.col("line")).alias("fields"))
+
+    def field(name: str):
+        return blank_to_null(F.get("fields", F.array_position("names", name).cast("int") - 1)).alias(name)
+
+    numbers = ["route_type", "direction_id", "stop_sequence", "stop_lat", "stop_lon"]
+    others = ["trip_id", "shape_id", "stop_id", "stop_name", "arrival_time", "departure_time", "start_date", "end_date"]
+    text = fields.select(*file, *(field(c) for c in [*TEXT_FIELDS, *WEEKDAYS, *ROUTE_FIELDS, *numbers, *others]))
+    return text.select(
+        *file, *TEXT_FIELDS, *(_flag(d).alias(d) for d in WEEKDAYS),
+        _strict_date("start_date").alias("start_date"), _strict_date("end_date").alias("end_date"),
+        *ROUTE_FIELDS, strict_int("route_type").alias("route_type"), "trip_id", "shape_id",
+        strict_int("direction_id").alias("direction_id"), "stop_id", "stop_name",
+        _decimal("stop_lat").alias("stop_lat"), _decimal("stop_lon").alias("stop_lon"),
+        _service_time("arrival_time").alias("arrival_time"), _service_time("departure_time").alias("departure_time"),
+        strict_int("stop_sequence").alias("stop_sequence"),
+    )
+
+
 TYPERS = {"routes": typed_routes, "trips": typed_trips, "agency": typed_agency, "calendar": typed_calendar}
 
 

@@ -21,7 +21,7 @@ from headway.plans import feed
 from headway.sources import gtfs
 from headway.session import new_run_dir
 from headway.sources.registry_store import read_registry, write_registry
-from headway.sources.sinks import append_table, log_runs, replace_table, str_map
+from headway.sources.sinks import append_table, log_runs, read_log, replace_table, str_map
 from headway.sources.tables import read_table
 
 SPLIT_COLUMNS = ["trip_id", "split", LABEL, *FEATURES]
@@ -267,19 +267,23 @@ def daily_train_evaluate_promote(spark: SparkSession, folder: str, work: str | N
 
     ``landing`` is the stream of arriving trip files (by default the folder's
     trips table read as a stream); ``work`` holds the ingested feed, its
-    checkpoint, models, registry and results across daily runs.
+    checkpoint, models, registry and results across daily runs. A run that
+    fails leaves its trips to the next one.
     """
     from headway.sources.tables import read_stream_table
     from headway.streaming.ingest import ingest_trips
 
     work = work or new_run_dir(spark, "daily")
     landing = landing if landing is not None else read_stream_table(spark, folder, "trips")
-    new_data = ingest_trips(landing, f"{work}/feed/trips", f"{work}/feed/checkpoint")
+    ingest_trips(landing, f"{work}/feed/trips", f"{work}/feed/checkpoint")
+    trips = read_log(spark, f"{work}/feed/trips", gtfs.typed_trips(landing).schema)
+    # The ingested feed only grows, so its size tells whether a finished run has seen all of it.
+    n_trips = trips.count()
+    trained = read_log(spark, f"{work}/finished", "n_trips bigint").agg(F.max("n_trips")).first()[0]
     schema = ("new_data boolean, model_name string, model_version bigint, n_test bigint, mae double, "
               "rmse double, r2 double, passed boolean, stage string")
-    if not new_data:
+    if n_trips == (trained or 0):
         return spark.createDataFrame([(False, None, None, None, None, None, None, None, None)], schema)
-    trips = spark.read.parquet(f"{work}/feed/trips")
     out = train_trip_model_job(spark, folder, f"{work}/runs/{uuid.uuid4().hex[:8]}", registry_root=f"{work}/registry",
                                trips=trips)
     model_store = out.model_path.rsplit("/", 2)[0]
@@ -288,6 +292,7 @@ def daily_train_evaluate_promote(spark: SparkSession, folder: str, work: str | N
     promoted = bool(ev["passed"]) and promote_version(spark, out.registry_path, out.model.name, out.model.version)
     stage = registry.STAGING if promoted else registry.NO_STAGE
     n_test = out.summary.first()["n_test"]
+    append_table(spark.createDataFrame([(n_trips,)], "n_trips bigint"), f"{work}/finished")
     return spark.createDataFrame(
         [(True, out.model.name, out.model.version, n_test, ev["mae"], ev["rmse"], ev["r2"], bool(ev["passed"]), stage)], schema
     )

@@ -157,6 +157,22 @@ def test_ingest_resumes_without_repeats(spark, sf001, tmp_path):
     assert_same(out.select("trip_id", "route_id", "service_id", "shape_id", "direction_id"), sf001, feed.TYPED_TRIPS_SQL)
 
 
+def test_daily_job_retries_after_a_failed_training(spark, sf0001, tmp_path, monkeypatch):
+    from headway.plans import training
+
+    seen = []
+
+    def fail(*args, trips, **more):
+        seen.append(trips.count())
+        raise RuntimeError("lost the cluster")
+
+    monkeypatch.setattr(training, "train_trip_model_job", fail)
+    for _ in range(2):
+        with pytest.raises(RuntimeError):
+            training.daily_train_evaluate_promote(spark, sf0001, str(tmp_path / "daily"))
+    assert seen[0] == seen[1] > 0
+
+
 def test_daily_job_trains_only_on_new_data(spark, sf0001, tmp_path):
     from headway.plans import training
     work = str(tmp_path / "daily")

@@ -11,13 +11,15 @@ from headway.plans import evaluation, experiments, feed, health, registry, servi
 # Jobs that write before returning are checked through the jobs they are built from.
 WRITING = {"ab_report", "registry_apply_transitions", "rollback_transitions", "promote_to_staging",
            "run_log_append", "request_validate", "publish_transitions"}
+# Models run in Python; their jobs are tested by their results.
+SCORING = {"live_model", "score_requests", "stream_requests", "score_with_any_model"}
 
 
 def _jobs():
     out = []
     for m in (feed, evaluation, experiments, health, registry, serving, tracking):
         for name, fn in inspect.getmembers(m, inspect.isfunction):
-            if fn.__module__ != m.__name__ or name.startswith("_") or name in WRITING:
+            if fn.__module__ != m.__name__ or name.startswith("_") or name in WRITING | SCORING:
                 continue
             if list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
                 out.append((f"{m.__name__.rsplit('.', 1)[-1]}.{name}", fn))

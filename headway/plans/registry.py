@@ -11,7 +11,15 @@ from headway.operators import health, registry, tracking
 from headway.plans.health import batch_health_windows
 from headway.plans.tracking import QUALITY_GATE_SQL
 from headway.session import new_run_dir
-from headway.sources.registry_store import read_registry, write_registry
+from headway.sources.registry_store import (
+    Update,
+    current_snapshot_id,
+    read_judged,
+    read_registry,
+    read_transitions,
+    update_registry,
+    write_registry,
+)
 from headway.sources.tables import read_table
 
 
@@ -32,34 +40,101 @@ def computed_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
     return registry.rollback_transitions(decisions, targets)
 
 
-def computed_promotions(spark: SparkSession, folder: str, target_stage: str = registry.STAGING) -> DataFrame:
-    """Promotions of versions whose deciding evaluation passed the gate, without writing them."""
+def _promotions(spark: SparkSession, folder: str, versions: DataFrame, target_stage: str) -> DataFrame:
     runs = read_table(spark, folder, "runs")
     gate = tracking.quality_gate(runs, read_table(spark, folder, "run_metrics"))
-    return registry.promote_to_staging(gate, runs, read_table(spark, folder, "model_versions"), target_stage)
+    return registry.promote_to_staging(gate, runs, versions, target_stage)
+
+
+def computed_promotions(spark: SparkSession, folder: str, target_stage: str = registry.STAGING) -> DataFrame:
+    """Promotions of versions whose deciding evaluation passed the gate, without writing them."""
+    return _promotions(spark, folder, read_table(spark, folder, "model_versions"), target_stage)
+
+
+def _stored_registry(spark: SparkSession, folder: str, registry_root: str | None, label: str = "registry") -> str:
+    """Where the shared registry is stored; it starts as the folder's model_versions if there is none yet.
+
+    Without a place named, a new one is made for this run.
+    """
+    root = registry_root or f"{new_run_dir(spark, label)}/registry"
+
+    def start(versions: DataFrame | None) -> Update | None:
+        return Update(read_table(spark, folder, "model_versions")) if versions is None else None
 
+    update_registry(spark, root, start)
+    return root
 
-def publish_transitions(spark: SparkSession, folder: str, transitions: DataFrame, label: str) -> DataFrame:
-    """Apply transitions to a registry snapshot in one write; returns the transitions applied."""
-    store = f"{new_run_dir(spark, label)}/model_versions"
-    write_registry(read_table(spark, folder, "model_versions"), store)
-    applied = transitions.cache()
-    apply_registry_transitions(spark, read_registry(spark, store), applied, store).count()
-    return applied
 
+def rollback_transitions(spark: SparkSession, folder: str, registry_root: str | None = None) -> DataFrame:
+    """Roll back the unhealthy live versions of a stored registry; returns the stage changes made.
 
-def rollback_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll back unhealthy live versions: both stage changes of each model in one registry write,
-    and one report line per rollback with its reason."""
-    applied = publish_transitions(spark, folder, computed_rollbacks(spark, folder), "rollback")
-    for r in applied.where(F.col("to_stage") == registry.ARCHIVED).collect():
+    Both changes of every rollback, its reason and how far each model's windows have been judged are
+    published in one snapshot. A window is judged once: a repeated run makes no change, and a restored
+    version is judged by later windows only. The last hour of the log may still be incomplete, so it is
+    judged again next time unless it has led to a rollback.
+    """
+    root = _stored_registry(spark, folder, registry_root, "rollback")
+    judged = read_judged(spark, root)
+    # A run reads the log from the first hour that some model has not been judged on.
+    missing = read_registry(spark, root).select("name").join(judged, "name", "left").agg(F.count_if(F.col("until").isNull()).alias("new"), F.min("until").alias("since")).first()
+    path = f"{new_run_dir(spark, 'rollback-windows')}/windows"
+    health.rollback_decision(batch_health_windows(spark, folder, since=None if missing["new"] else missing["since"])).write.parquet(path)
+    windows = spark.read.parquet(path)
+    before = current_snapshot_id(spark, root)
+
+    def judge(versions: DataFrame) -> Update | None:
+        marks = read_judged(spark, root)
+        known = windows.join(versions.select(F.col("name").alias("model_name")).distinct(), "model_name", "left_semi")
+        later = known.join(marks.withColumnRenamed("name", "model_name"), "model_name", "left").where("until is null or window_end > until").drop("until")
+        changes = registry.rollback_transitions(later, registry.previous_version(versions))
+        open_hour = windows.agg(F.max("window_start").alias("open_hour"))
+        closed = later.crossJoin(F.broadcast(open_hour)).where("window_start < open_hour").select(F.col("model_name").alias("name"), "window_end")
+        reached = marks.select("name", F.col("until").alias("window_end")).union(closed).union(changes.select("name", "window_end"))
+        reached = reached.groupBy("name").agg(F.max("window_end").alias("until"))
+        if reached.exceptAll(marks.select("name", "until")).isEmpty():
+            return None
+        return Update(registry.apply_transitions(versions, changes).drop("changed"), changes, reached)
+
+    update_registry(spark, root, judge)
+    made = read_transitions(spark, root, before).where(F.col("window_end").isNotNull())
+    for r in made.where(F.col("to_stage") == registry.ARCHIVED).collect():
         log.warning("rolled back %s version %s (%s, window ending %s)", r["name"], r["version"], r["reason"], r["window_end"])
-    return applied
+    return made
+
+
+def promote_to_staging(spark: SparkSession, folder: str, target_stage: str = registry.STAGING,
+                       registry_root: str | None = None) -> DataFrame:
+    """Promote versions of a stored registry whose deciding evaluation passed; returns the stage changes made."""
+    root = _stored_registry(spark, folder, registry_root, "promote")
+    before = current_snapshot_id(spark, root)
 
+    def promote(versions: DataFrame) -> Update | None:
+        moves = _promotions(spark, folder, versions, target_stage)
+        if moves.isEmpty():
+            return None
+        recorded = moves.withColumns({"reason": F.lit("passed the quality gate"), "window_end": F.lit(None).cast("timestamp")})
+        return Update(registry.apply_transitions(versions, moves).drop("changed"), recorded)
 
-def promote_to_staging(spark: SparkSession, folder: str, target_stage: str = registry.STAGING) -> DataFrame:
-    """Promote versions whose deciding evaluation passed, writing the transitions to the registry."""
-    return publish_transitions(spark, folder, computed_promotions(spark, folder, target_stage), "promote")
+    update_registry(spark, root, promote)
+    return read_transitions(spark, root, before).where(F.col("window_end").isNull()).select(*registry.TRANSITION_COLUMNS)
+
+
+def release_cycle(spark: SparkSession, folder: str, registry_root: str | None = None) -> DataFrame:
+    """Promote, then roll back, on one stored registry; shows per model what serving loads before and after.
+
+    ``n_promoted`` counts the versions that moved to Staging; ``rolled_back_version`` and ``reason`` are null
+    for a model without a rollback. A second run on the same registry and tables changes nothing.
+    """
+    root = _stored_registry(spark, folder, registry_root)
+    before = registry.resolve_version(read_registry(spark, root)).select("name", F.col("version").alias("version_before"))
+    promoted = promote_to_staging(spark, folder, registry_root=root).groupBy("name").agg(F.count("*").alias("n_promoted"))
+    rolled_back = rollback_transitions(spark, folder, root).where(F.col("to_stage") == registry.ARCHIVED).select(
+        "name", F.col("version").alias("rolled_back_version"), "reason"
+    )
+    after = registry.resolve_version(read_registry(spark, root)).select("name", F.col("version").alias("version_after"))
+    return before.join(after, "name").join(promoted, "name", "left").join(rolled_back, "name", "left").select(
+        "name", "version_before", "version_after", F.coalesce("n_promoted", F.lit(0)).alias("n_promoted"), "rolled_back_version", "reason"
+    )
 
 
 def apply_registry_transitions(spark: SparkSession, versions: DataFrame, transitions: DataFrame, registry_root: str) -> DataFrame:
@@ -142,3 +217,14 @@ WITH t AS (SELECT name, version, to_stage FROM (""" + PROMOTE_TO_STAGING_SQL + "
 SELECT m.name, m.version, COALESCE(t.to_stage, m.current_stage) AS current_stage, t.to_stage IS NOT NULL AS changed
 FROM model_versions m LEFT JOIN t USING (name, version)
 """
+
+RELEASE_CYCLE_SQL = """
+WITH before AS (""" + RESOLVE_VERSION_SQL + """),
+after AS (SELECT name, COALESCE(max(version) FILTER (WHERE current_stage = 'Production'), max(version)) AS version
+          FROM (""" + REGISTRY_APPLY_TRANSITIONS_SQL + """) GROUP BY name),
+promoted AS (SELECT name, count(*) AS n FROM (""" + PROMOTE_TO_STAGING_SQL + """) GROUP BY name),
+rolled AS (SELECT name, version, reason FROM (""" + ROLLBACK_TRANSITIONS_SQL + """) WHERE to_stage = 'Archived')
+SELECT name, before.version AS version_before, after.version AS version_after, COALESCE(promoted.n, 0) AS n_promoted,
+  rolled.version AS rolled_back_version, rolled.reason
+FROM before JOIN after USING (name) LEFT JOIN promoted USING (name) LEFT JOIN rolled USING (name)
+"""

@@ -20,7 +20,7 @@ from headway.operators.scaling import apply_scaler, fit_scaler
 from headway.plans import feed
 from headway.sources import gtfs
 from headway.session import new_run_dir
-from headway.sources.registry_store import read_registry, write_registry
+from headway.sources.registry_store import Update, read_registry, update_registry
 from headway.sources.sinks import append_table, log_runs, read_log, replace_table, str_map
 from headway.sources.tables import read_table
 
@@ -105,17 +105,20 @@ class TrainOutcome:
 
 def register_version(spark: SparkSession, registry_root: str, name: str, run_id: str, at_ms: int) -> int:
     """Add the next version of a model to the registry, in stage 'None'; returns its number."""
-    current = read_registry(spark, registry_root)
-    top = current.where(F.col("name") == name).agg(F.max("version")).first()[0] if current is not None else None
-    version = int(top or 0) + 1
-    row = spark.createDataFrame(
-        [(name, version, registry.NO_STAGE, run_id, at_ms, at_ms, "trained on the current feed")],
-        "name string, version bigint, current_stage string, run_id string, creation_timestamp bigint, "
-        "last_updated_timestamp bigint, description string",
-    )
-    merged = row if current is None else current.unionByName(row, allowMissingColumns=True)
-    write_registry(merged, registry_root, changed=True)
-    return version
+    versions: list[int] = []
+
+    def add(current: DataFrame | None) -> Update:
+        top = current.where(F.col("name") == name).agg(F.max("version")).first()[0] if current is not None else None
+        versions.append(int(top or 0) + 1)
+        row = spark.createDataFrame(
+            [(name, versions[-1], registry.NO_STAGE, run_id, at_ms, at_ms, "trained on the current feed")],
+            "name string, version bigint, current_stage string, run_id string, creation_timestamp bigint, "
+            "last_updated_timestamp bigint, description string",
+        )
+        return Update(row if current is None else current.unionByName(row, allowMissingColumns=True))
+
+    update_registry(spark, registry_root, add)
+    return versions[-1]
 
 
 def train_trip_model_job(spark: SparkSession, folder: str, work: str, model_name: str = "eta-core",
@@ -143,8 +146,7 @@ def train_trip_model_job(spark: SparkSession, folder: str, work: str, model_name
         name=model_name, trained_at_ms=at_ms, history=result.history,
     )
     registry_root = registry_root or f"{work}/registry"
-    if read_registry(spark, registry_root) is None:
-        write_registry(read_table(spark, folder, "model_versions"), registry_root)
+    update_registry(spark, registry_root, lambda stored: Update(read_table(spark, folder, "model_versions")) if stored is None else None)
     model.version = register_version(spark, registry_root, model_name, run_id, at_ms)
     path = model_path(f"{work}/models", model_name, model.version)
     model.save(spark, path)
@@ -251,14 +253,16 @@ def evaluate_model_version(spark: SparkSession, folder: str) -> DataFrame:
 def promote_version(spark: SparkSession, registry_root: str, name: str, version: int,
                     target_stage: str = registry.STAGING) -> bool:
     """Move one version from stage 'None' to the target stage in a single registry snapshot."""
-    versions = read_registry(spark, registry_root)
-    move = versions.where((F.col("name") == name) & (F.col("version") == version)
-                          & (F.col("current_stage") == registry.NO_STAGE)).select(
-        "name", "version", F.lit(registry.NO_STAGE).alias("from_stage"), F.lit(target_stage).alias("to_stage"))
-    if move.isEmpty():
-        return False
-    write_registry(registry.apply_transitions(versions, move).drop("changed"), registry_root, changed=True)
-    return True
+
+    def move(versions: DataFrame) -> Update | None:
+        chosen = (F.col("name") == name) & (F.col("version") == version) & (F.col("current_stage") == registry.NO_STAGE)
+        moves = versions.where(chosen).select("name", "version", F.col("current_stage").alias("from_stage"), F.lit(target_stage).alias("to_stage"))
+        if moves.isEmpty():
+            return None
+        recorded = moves.withColumns({"reason": F.lit("passed the quality gate"), "window_end": F.lit(None).cast("timestamp")})
+        return Update(registry.apply_transitions(versions, moves).drop("changed"), recorded)
+
+    return update_registry(spark, registry_root, move) is not None
 
 
 def daily_train_evaluate_promote(spark: SparkSession, folder: str, work: str | None = None,

@@ -1,33 +1,55 @@
-"""A model registry kept as snapshots.
+"""A model registry kept as snapshots that many jobs share.
 
-A snapshot is a folder of its own with the whole registry and, beside it, every stage change that
-automatic rollbacks have made. It counts only once its one-row commit record is written, so registry
-and stage changes appear together, a reader never sees half a change, and a snapshot whose writing
-failed is ignored. Readers take the highest committed snapshot.
+A snapshot is a folder of its own with the whole registry, every stage change made so far and, per
+model, how far its health windows have been judged. It counts only once its commit file is there, so
+these appear together, a reader never sees half a change, and a snapshot whose writing failed is
+ignored. Readers take the highest committed snapshot.
+
+Each snapshot number can be committed once. A job whose number is taken by another job computes its
+change again from what that one published (see ``update_registry``), so no change is lost.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.sources.files import put_if_absent
+
 REGISTRY_COLUMNS = ["name", "version", "current_stage", "run_id", "creation_timestamp",
                     "last_updated_timestamp", "description"]
 TRANSITION_SCHEMA = ("name string, version bigint, from_stage string, to_stage string, reason string, "
                      "window_end timestamp")
+JUDGED_SCHEMA = "name string, until timestamp"
+ATTEMPTS = 10
+
+
+class RegistryConflictError(RuntimeError):
+    """Another job has published a snapshot since the one that a change was computed from."""
+
+
+@dataclass
+class Update:
+    """The next state of a registry: its versions, new stage changes, and marks that replace the earlier ones."""
+
+    versions: DataFrame
+    transitions: DataFrame | None = None
+    judged: DataFrame | None = None
 
 
 def _committed(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """Number and folder of the latest committed snapshot."""
     try:
-        commits = spark.read.schema("snapshot bigint, folder string").parquet(f"{root}/commits")
+        commits = spark.read.text(f"{root}/commits").select("_metadata.file_name", "value")
     except AnalysisException:
         return None
-    last = commits.agg(F.max(F.struct("snapshot", "folder")).alias("last")).first()["last"]
-    return (last["snapshot"], f"{root}/{last['folder']}") if last else None
+    last = commits.agg(F.max(F.struct("file_name", "value")).alias("last")).first()["last"]
+    return (int(last["file_name"].removesuffix(".txt")), f"{root}/{last['value']}") if last else None
 
 
 def current_snapshot_id(spark: SparkSession, root: str) -> int | None:
@@ -41,24 +63,35 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{last[1]}/versions") if last else None
 
 
-def read_transitions(spark: SparkSession, root: str) -> DataFrame:
-    """Every stage change of an automatic rollback up to the latest snapshot."""
+def read_transitions(spark: SparkSession, root: str, after: int = 0) -> DataFrame:
+    """Stage changes up to the latest snapshot, all or those published later than snapshot ``after``."""
     last = _committed(spark, root)
     if last is None:
         return spark.createDataFrame([], TRANSITION_SCHEMA)
-    return spark.read.schema(TRANSITION_SCHEMA).parquet(f"{last[1]}/transitions")
+    recorded = spark.read.schema(f"{TRANSITION_SCHEMA}, snapshot bigint").parquet(f"{last[1]}/transitions")
+    return recorded.where(F.col("snapshot") > after).drop("snapshot")
 
 
-def write_registry(registry: DataFrame, root: str, changed: bool | None = None,
-                   transitions: DataFrame | None = None) -> int | None:
+def read_judged(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the end of the last health window that a rollback job has judged."""
+    last = _committed(spark, root)
+    return spark.read.schema(JUDGED_SCHEMA).parquet(f"{last[1]}/judged") if last else spark.createDataFrame([], JUDGED_SCHEMA)
+
+
+def write_registry(registry: DataFrame, root: str, changed: bool | None = None, transitions: DataFrame | None = None,
+                   judged: DataFrame | None = None, based_on: int | None = None) -> int | None:
     """Publish a registry as the next snapshot; returns its id, or None when nothing changed.
 
     ``changed`` tells whether the registry differs from the current snapshot; when it is not given
-    the two are compared. ``transitions`` are the stage changes of rollbacks to record with it,
-    beside those recorded before.
+    the two are compared. ``transitions`` are the stage changes to record with it, beside those
+    recorded before; ``judged`` replaces the marks. ``based_on`` is the snapshot that the change was
+    computed from: if it is not the latest any more, nothing is published and
+    ``RegistryConflictError`` is raised.
     """
     spark = registry.sparkSession
     last = _committed(spark, root)
+    if based_on is not None and based_on != (last[0] if last else 0):
+        raise RegistryConflictError(root)
     cols = [c for c in REGISTRY_COLUMNS if c in registry.columns]
     if last is not None and changed is None:
         current = spark.read.parquet(f"{last[1]}/versions").select(*cols)
@@ -68,13 +101,33 @@ def write_registry(registry: DataFrame, root: str, changed: bool | None = None,
         return None
     sid = (last[0] if last else 0) + 1
     folder = f"snapshot-{sid:08d}-{uuid.uuid4().hex[:12]}"
-    recorded = read_transitions(spark, root)
+    schema = f"{TRANSITION_SCHEMA}, snapshot bigint"
+    recorded = spark.read.schema(schema).parquet(f"{last[1]}/transitions") if last else spark.createDataFrame([], schema)
     if transitions is not None:
-        recorded = recorded.unionByName(transitions.select(*recorded.columns))
+        recorded = recorded.unionByName(transitions.withColumn("snapshot", F.lit(sid).cast("bigint")).select(*recorded.columns))
+    marks = judged if judged is not None else read_judged(spark, root)
     registry.select(*cols).write.parquet(f"{root}/{folder}/versions")
     recorded.write.parquet(f"{root}/{folder}/transitions")
-    # One row in one file: the snapshot is there for readers or it is not.
-    spark.range(1).select(F.lit(sid).cast("bigint").alias("snapshot"), F.lit(folder).alias("folder")).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{root}/commits")
+    marks.select("name", "until").write.parquet(f"{root}/{folder}/judged")
+    if not put_if_absent(spark, f"{root}/commits/{sid:08d}.txt", folder):
+        raise RegistryConflictError(root)
     return sid
+
+
+def update_registry(spark: SparkSession, root: str, change: Callable[[DataFrame | None], Update | None]) -> int | None:
+    """Publish what ``change`` makes of the current registry; returns the new snapshot's id.
+
+    ``change`` gets the registry's versions, or None when there is no registry yet, and returns None to
+    leave it as it is. It is called again when another job has published in the meantime.
+    """
+    for attempt in range(ATTEMPTS):
+        base = current_snapshot_id(spark, root) or 0
+        update = change(read_registry(spark, root))
+        if update is None:
+            return None
+        try:
+            return write_registry(update.versions, root, True, update.transitions, update.judged, base)
+        except RegistryConflictError:
+            if attempt == ATTEMPTS - 1:
+                raise
+    return None

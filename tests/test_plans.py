@@ -10,7 +10,7 @@ from headway.plans import evaluation, experiments, feed, health, registry, servi
 
 # Jobs that write before returning are checked through the jobs they are built from.
 WRITING = {"ab_report", "registry_apply_transitions", "rollback_transitions", "promote_to_staging",
-           "run_log_append", "request_validate", "publish_transitions"}
+           "run_log_append", "request_validate", "release_cycle"}
 # Models run in Python; their jobs are tested by their results.
 SCORING = {"live_model", "score_requests", "stream_requests", "score_with_any_model"}
 

@@ -63,11 +63,11 @@ def validation_split(spark: SparkSession, folder: str) -> DataFrame:
     return splits.train_test_split(feed.trips(spark, folder).select("trip_id"), "trip_id", 0.2, 42, validation_split=0.2)
 
 
-def store_splits(rows: DataFrame, path: str) -> DataFrame:
+def store_splits(rows: DataFrame, path: str, features: list[str] = FEATURES) -> DataFrame:
     """Write feature rows partitioned by split, replacing earlier contents; returns the table read back."""
-    rows = rows.select(*SPLIT_COLUMNS)
+    rows = rows.select("trip_id", "split", LABEL, *features)
     replace_table(rows, path, ["split"])
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*SPLIT_COLUMNS)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_trip_splits(spark: SparkSession, folder: str, path: str | None = None, seed: int = 42) -> DataFrame:
@@ -127,26 +127,40 @@ def train_trip_model_job(spark: SparkSession, folder: str, work: str, model_name
                          trips: DataFrame | None = None) -> TrainOutcome:
     """Feed to saved, registered model: features, split, scale, fit with early stopping, test metrics, logging."""
     config = config or trainer.TrainConfig()
-    at_ms = int(time.time() * 1000)
-    run_id = uuid.uuid4().hex
     typed = feed.trips(spark, folder) if trips is None else gtfs.typed_trips(trips)
     coded, codes = coded_trips(spark, folder, config.seed, typed)
-    split = splits.train_test_split(trip_features(coded), "trip_id", test_size, config.seed, validation_share, typed)
+    return train_on_features(spark, trip_features(coded), list(FEATURES), codes, work, model_name, config, registry_root,
+                             test_size, validation_share, typed, read_table(spark, folder, "model_versions"))
+
+
+def train_on_features(spark: SparkSession, rows: DataFrame, features: list[str], codes: DataFrame, work: str, model_name: str,
+                      config: trainer.TrainConfig | None = None, registry_root: str | None = None, test_size: float = 0.2,
+                      validation_share: float = 0.2, keys: DataFrame | None = None, versions: DataFrame | None = None) -> TrainOutcome:
+    """Split, scale, fit with early stopping, measure on test, then save, register and log the model.
+
+    ``rows`` has trip_id, label and the features; ``codes`` are the route_type codes among them. ``keys``
+    may hold the same trip_ids where they are cheaper to read. A registry that does not exist yet starts
+    with ``versions``.
+    """
+    config = config or trainer.TrainConfig()
+    at_ms = int(time.time() * 1000)
+    run_id = uuid.uuid4().hex
+    split = splits.train_test_split(rows, "trip_id", test_size, config.seed, validation_share, keys)
     splits_path = f"{work}/trip_splits"
-    table = store_splits(split, splits_path)
-    scaler = fit_scaler(table.where(F.col("split") == "train"), FEATURES)
+    table = store_splits(split, splits_path, features)
+    scaler = fit_scaler(table.where(F.col("split") == "train"), features)
     store_scaler(spark, scaler, f"{work}/scaler")
     scaled = apply_scaler(table, scaler)
-    result = trainer.fit(scaled, FEATURES, LABEL, "split", "trip_id", config)
+    result = trainer.fit(scaled, features, LABEL, "split", "trip_id", config)
     code_rows = [[r["route_type"], r["route_type_code"]] for r in codes.collect()]
     model = TripModel(
-        features=list(FEATURES), hidden=list(config.hidden), dropout=list(config.dropout),
+        features=list(features), hidden=list(config.hidden), dropout=list(config.dropout),
         params=result.params.tolist(), scaler={k: list(v) for k, v in scaler.items()},
         label_mean=result.label_mean, label_sd=result.label_sd, codes={"route_type": code_rows},
         name=model_name, trained_at_ms=at_ms, history=result.history,
     )
     registry_root = registry_root or f"{work}/registry"
-    update_registry(spark, registry_root, lambda stored: Update(read_table(spark, folder, "model_versions")) if stored is None else None)
+    update_registry(spark, registry_root, lambda stored: Update(versions) if stored is None and versions is not None else None)
     model.version = register_version(spark, registry_root, model_name, run_id, at_ms)
     path = model_path(f"{work}/models", model_name, model.version)
     model.save(spark, path)
@@ -166,7 +180,7 @@ def train_trip_model_job(spark: SparkSession, folder: str, work: str, model_name
         F.lit(f"train-{model_name}-{model.version}").alias("run_name"),
         str_map({"learning_rate": str(config.learning_rate), "batch_size": str(config.batch_size),
                  "epochs": str(config.max_epochs), "hidden_units": ",".join(map(str, config.hidden)),
-                 "dropout": ",".join(map(str, config.dropout)), "features": ",".join(FEATURES),
+                 "dropout": ",".join(map(str, config.dropout)), "features": ",".join(features),
                  "patience": str(config.patience), "seed": str(config.seed)}).alias("params"),
         str_map({"model_name": model_name, "model_version": str(model.version), "stage": "training"}).alias("tags"),
         "mae", "rmse", "r2",

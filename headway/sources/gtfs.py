@@ -143,14 +143,37 @@ def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = F.split("_metadata.file_path", "/")
     lines = spark.read.text(f"{folder.rstrip('/')}/*/*.txt").select(
-        F.regexp_replace("value", "^\ufeff", "").alias("line"), F.element_at(path, -2).alias("feed_id"),
+        _without_mark("value").alias("line"), F.element_at(path, -2).alias("feed_id"),
         F.regexp_replace(F.element_at(path, -1), "[.]txt$", "").alias("table_name"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
     )
     file = ["feed_id", "table_name"]
-    headers = lines.where("block = 0").groupBy(*file).agg(F.min_by("line", "row").alias("header"))
-    named = lines.join(headers.withColumn("names", F.transform(_csv_fields(F.col("header")), F.trim)), file)
-    fields = named.where("line <> '' and line <> header").select(*file, "names", _csv_fields(F.col("line")).alias("fields"))
+    headers = lines.where("block = 0").groupBy(*file).agg(F.min_by("line", "row").alias("header"), F.min("row").alias("first"))
+    return _typed_lines(lines.join(headers, file).where("row <> first"))
+
+
+def feed_file_rows(files: DataFrame) -> DataFrame:
+    """The same typed rows from a table that holds whole files: ``feed_id``, ``file_name`` and ``content``."""
+    lines = F.split(_without_mark("content"), "\r\n|\r|\n")
+    data = F.slice(lines, F.lit(2), F.size(lines))
+    # The header goes along with each line, so that the text is split once for a file.
+    headers = F.array_repeat(F.get(lines, F.lit(0)), F.size(lines) - 1)
+    return _typed_lines(files.select(
+        "feed_id", F.regexp_replace("file_name", "[.]txt$", "").alias("table_name"), F.inline(F.arrays_zip(headers, data)).alias("header", "line")
+    ))
+
+
+def _without_mark(text: str):
+    """Text without the byte order mark that some files begin with."""
+    return F.regexp_replace(text, "^\ufeff", "")
+
+
+def _typed_lines(lines: DataFrame) -> DataFrame:
+    """Data lines, each beside its file's header line, as typed rows; empty lines are left out."""
+    file = ["feed_id", "table_name"]
+    fields = lines.where("line <> ''").select(
+        *file, F.transform(_csv_fields(F.col("header")), F.trim).alias("names"), _csv_fields(F.col("line")).alias("fields")
+    )
 
     def field(name: str):
         return blank_to_null(F.get("fields", F.array_position("names", name).cast("int") - 1)).alias(name)

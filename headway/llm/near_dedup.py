@@ -134,18 +134,37 @@ def _next_candidates(members: DataFrame, labels: DataFrame, round_: int) -> Data
     return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
 
 
-def _last_candidates(members: DataFrame, labels: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _values(prefix: str, side: int) -> list[Column]:
+    """The MinHash values of the column ``sketch``, cut to 32 bits and packed in twos."""
+    halves = [f"(get(sketch.{half}, {k}) & 4294967295)" for half in ("left", "right") for k in range(side)]
+    return [F.expr(f"shiftleft({halves[2 * k]}, 32) | {halves[2 * k + 1]}").alias(f"{prefix}_v{k}") for k in range(side)]
+
+
+def _first_shared_key(a: str, b: str, side: int) -> Column:
+    """Whether the key at ``place`` is the first that two texts share: no earlier value of either collection is equal."""
+    tests = []
+    for start, at in ((0, f"place div {side}"), (side, f"place % {side}")):
+        for k in range(side - 1):
+            differ = f"({a}_v{(start + k) // 2} ^ {b}_v{(start + k) // 2})"
+            differ = f"{differ} & 4294967295" if (start + k) % 2 else f"shiftrightunsigned({differ}, 32)"
+            tests.append(f"({at} <= {k} or {differ} <> 0)")
+    return F.expr(" and ".join(tests))
+
+
+def _last_candidates(members: DataFrame, labels: DataFrame, texts: DataFrame, percent: int, side: int) -> DataFrame:
     """Pairs of a bucket's members that are not connected yet and can be similar.
 
-    The join itself tests the maps, so other pairs are never rows.
+    The join itself tests the maps and takes a pair only at the first key that it shares, so other pairs
+    are never rows.
     """
-    placed = _placed(members, labels)
+    placed = members.join(labels, "id", "left").select("key", "place", "id", F.coalesce("component", "id").alias("component"))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    open_ = placed.join(main.where("parts > 1"), "key").join(texts.select("id", *_flat("own")), "id")
-    outside = open_.where("component <> main").select("key", F.col("id").alias("other"), F.col("component").alias("of_other"), *(F.col(f"own_{c}").alias(f"of_{c}") for c in ("n", *range(MAP))))
+    open_ = placed.join(main.where("parts > 1"), "key").join(texts.select("id", *_flat("own"), *_values("own", side)), "id")
+    facts = ("n", *range(MAP), *(f"v{k}" for k in range(side)))
+    outside = open_.where("component <> main").select("key", F.col("id").alias("other"), F.col("component").alias("of_other"), *(F.col(f"own_{c}").alias(f"of_{c}") for c in facts))
     apart = F.expr("component <> of_other and (component = main or id < other)")
-    pairs = open_.join(outside, "key").where(apart & _room("own", "of", percent))
+    pairs = open_.join(outside, "key").where(apart & _room("own", "of", percent) & _first_shared_key("own", "of", side))
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
@@ -182,7 +201,7 @@ def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int, sid
     nodes = spark.read.parquet(f"{folder}/nodes")
 
     keys = F.expr("flatten(transform(sketch.left, (l, i) -> transform(sketch.right, (r, j) -> xxhash64(i, j, l, r))))")
-    keyed = nodes.select("id", F.explode(keys).alias("key"))
+    keyed = nodes.select("id", F.posexplode(keys).alias("place", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     keyed.join(shared, "key").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
@@ -207,7 +226,7 @@ def _grouped(docs: DataFrame, key: str, text: str, width: int, percent: int, sid
     while many:
         labels, many = link(_next_candidates(members, labels, round_), round_)
         round_ += 1
-    labels, _ = link(_last_candidates(members, labels, texts, percent), round_)
+    labels, _ = link(_last_candidates(members, labels, texts, percent, side), round_)
 
     found = nodes.select("h1", "h2", "least_key", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     # The smallest key that is not null stands first; texts that share it are told apart by their names.

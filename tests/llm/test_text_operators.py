@@ -138,14 +138,15 @@ def test_large_group_of_near_copies_becomes_one_component(spark):
     assert {r.component_id for r in out.collect()} == {0}
 
 
-def test_pairs_among_many_texts_that_share_a_passage_are_all_found(spark):
+@pytest.mark.parametrize("side", [7, 8, 10])
+def test_pairs_among_many_texts_that_share_a_passage_are_all_found(spark, side):
     """Texts of a shared half and a half of their own meet in most buckets, but only pairs are similar."""
     shared = prose(4, 120)
     texts = []
     for i in range(150):
         own = " ".join(f"{w}{i}" for w in prose(300 + i, 70).split())
         texts += [f"{shared} {own}", f"{shared} {own} again"]
-    out = near_dedup.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=3, percent=85)
+    out = near_dedup.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=3, percent=85, side=side)
     assert {r.doc_id: r.component_id for r in out.collect()} == {i: i - i % 2 for i in range(300)}
 
 

@@ -156,9 +156,10 @@ def compare_sources(
 
     zero = F.lit(0).cast("long")
     groups = rows.select("lang", "source").distinct()
-    sizes = groups.groupBy("lang").agg(F.ceil(F.count("*") / SOURCES).alias("blocks")).join(
+    # Stored, its size is known, and joins with it need not bring a language's rows together.
+    sizes = stored(groups.groupBy("lang").agg(F.ceil(F.count("*") / SOURCES).alias("blocks")).join(
         vocabulary.groupBy("lang").agg(F.count("*").alias("size"), F.sum("lang_n").alias("lang_total")), "lang", "left"
-    ).fillna(0)
+    ).fillna(0), "languages")
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     members = stored(groups.join(totals, ["lang", "source"], "left").fillna(0).join(sizes, "lang").select(
         "*", F.monotonically_increasing_id().alias("member"), F.pmod(F.xxhash64("source"), "blocks").alias("block"),

@@ -8,6 +8,7 @@ word merges its pair of lowest rank, found by binary search over the sorted pair
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import unicodedata
@@ -24,8 +25,8 @@ from headway.llm.batches import slices
 from headway.sources.tables import read_table
 
 NO_RANK = np.int64(1) << 40
-#: Words whose pieces a task remembers, and symbols merged at a time.
-REMEMBERED_WORDS = 400_000
+#: Bytes of words and pieces that a worker remembers, words merged at a time, and bytes of text encoded at a time.
+REMEMBERED_BYTES, MERGED_WORDS, TEXT_BYTES = 16_000_000, 20_000, 1_000_000
 ENCODED = "struct<ids: array<int>, decoded: string>"
 
 
@@ -58,7 +59,13 @@ class WordPieces:
         for token, i in (ids | self.special).items():
             tokens[i] = token
         self.tokens = pa.array(tokens)
-        self.known: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Keep only the special tokens among the words whose pieces are known."""
+        self.known = pa.array(self.special, pa.string())
+        self.known_ids = np.array([*self.special.values()], np.int32)
+        self.known_ends = np.arange(len(self.special) + 1)
 
     def words(self, text: str) -> list[str]:
         """The words of a text, with special tokens that it spells out kept whole."""
@@ -106,31 +113,32 @@ class WordPieces:
         order = np.argsort(word, kind="stable")
         return symbols[order], np.bincount(word, minlength=len(words))
 
-    def pieces(self, words: pa.Array) -> list[np.ndarray]:
-        """The piece ids of each distinct word, remembered for later batches."""
-        texts = words.to_pylist()
-        new = [w for w in texts if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, texts
-        self.known |= {w: np.array([i]) for w, i in self.special.items()}
-        new = [w for w in new if w not in self.special]
-        ids, counts = self.merge(new)
-        self.known.update(zip(new, np.split(ids.astype(np.int32), np.cumsum(counts)[:-1]), strict=True) if new else ())
-        return [self.known[w] for w in texts]
+    def pieces(self, words: pa.Array) -> np.ndarray:
+        """Where each distinct word stands among the known ones, after new ones have joined them.
+
+        Known words and their pieces lie in three flat arrays, which start anew when they have grown too long.
+        """
+        if self.known.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
+            self.forget()
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
+        for at in range(0, len(new), MERGED_WORDS):
+            part = new.slice(at, MERGED_WORDS)
+            ids, counts = self.merge(part.to_pylist())
+            self.known = pa.concat_arrays([self.known, part])
+            self.known_ids = np.concatenate([self.known_ids, ids.astype(np.int32)])
+            self.known_ends = np.concatenate([self.known_ends, self.known_ends[-1] + np.cumsum(counts)])
+        return pc.index_in(words, value_set=self.known).to_numpy()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
         words = [self.words(t) if t else [] for t in texts.to_pylist()]
         n_words = np.array([len(w) for w in words], np.int64)
         flat = pa.array([w for ws in words for w in ws], pa.string()).dictionary_encode()
-        pieces = self.pieces(flat.dictionary)
-        size = np.array([len(p) for p in pieces], np.int64)
-        start = np.cumsum(size) - size
-        which = flat.indices.to_numpy()
-        length = size[which]
+        which = self.pieces(flat.dictionary)[flat.indices.to_numpy()]
+        start = self.known_ends[which]
+        length = self.known_ends[which + 1] - start
         upto = np.concatenate([[0], np.cumsum(length)])
-        at = np.arange(upto[-1]) + np.repeat(start[which] - upto[:-1], length)
-        ids = np.concatenate([*pieces, np.zeros(0, np.int32)]).astype(np.int32)[at]
+        ids = self.known_ids[np.arange(upto[-1]) + np.repeat(start - upto[:-1], length)]
         offsets = upto[np.concatenate([[0], np.cumsum(n_words)])]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
@@ -145,6 +153,12 @@ def _pair(merge: list[str] | str) -> tuple[str, str]:
     return tuple(merge.split(" ")) if isinstance(merge, str) else tuple(merge)
 
 
+@functools.lru_cache(maxsize=1)
+def word_pieces(vocabulary: str) -> WordPieces:
+    """The vocabulary's arrays, built once for all tasks of a worker."""
+    return WordPieces(vocabulary)
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The vocabulary file's text; by default word_bpe_49k.json in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
@@ -161,13 +175,12 @@ def encode_texts(docs: DataFrame, text: str = "text", vocabulary: str | None = N
 
     @F.arrow_udf(ENCODED)
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = WordPieces(shared.value)
+        model = word_pieces(shared.value)
         for batch in batches:
-            parts = []
-            for texts in slices(batch):
+            # Each part goes out at once, so a worker never holds the results of a whole batch.
+            for texts in slices(batch, TEXT_BYTES):
                 ids = model.encode(texts)
-                parts.append(pa.StructArray.from_arrays([ids, model.decode(ids)], names=["ids", "decoded"]))
-            yield pa.concat_arrays(parts)
+                yield pa.StructArray.from_arrays([ids, model.decode(ids)], names=["ids", "decoded"])
 
     rows = docs.withColumn("_coded", coded(F.col(text)))
     return rows.withColumns({"token_ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")

@@ -120,14 +120,16 @@ def mix_sources(
     ordered.withColumn("place", order).withColumn("upto", before).select(
         "source", "block", (F.col("whole") + (F.col("upto") <= F.col("rest")).cast("int")).alias("times")
     ).write.parquet(f"{folder}/times")
-    times = spark.read.parquet(f"{folder}/times").select(
-        F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("times").alias("_times")
-    )
-    rows = docs.drop("mix_epoch", "mix_order").withColumn("_at", block)
-    joined = rows.join(times, rows[source].eqNullSafe(times["_source"]) & (rows["_at"] == times["_block"]))
-    epochs = joined.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-    place = F.xxhash64(F.lit(seed), F.col("_source"), F.col("mix_epoch"), F.col("_at"))
-    return epochs.withColumn("mix_order", place).drop("_source", "_block", "_times", "_at")
+    # Names that no input column has.
+    mark = "_"
+    while any(c.lower().startswith(mark) for c in docs.columns):
+        mark += "_"
+    times = spark.read.parquet(f"{folder}/times").toDF(f"{mark}source", f"{mark}block", f"{mark}times")
+    rows = docs.drop("mix_epoch", "mix_order").withColumn(f"{mark}at", block)
+    joined = rows.join(times, rows[source].eqNullSafe(times[f"{mark}source"]) & (rows[f"{mark}at"] == times[f"{mark}block"]))
+    epochs = joined.withColumn("mix_epoch", F.explode(F.sequence(F.lit(0), F.col(f"{mark}times") - 1)))
+    place = F.xxhash64(F.lit(seed), F.col(f"{mark}source"), F.col("mix_epoch"), F.col(f"{mark}at"))
+    return epochs.withColumn("mix_order", place).drop(*times.columns, f"{mark}at")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

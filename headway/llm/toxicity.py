@@ -10,6 +10,7 @@ fitted on the labelled texts, gives the score.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -105,14 +106,14 @@ class TermAutomaton:
             edits[numbers[states]] = min(ends, default=-1)
         self.table = np.array([table[i] for i in range(len(table))])
         self.edits = np.array([edits[i] for i in range(len(table))], np.int8)
-        self.classes = np.array([chr(i).isalnum() for i in range(1 << 16)], np.uint8)
+        self.classes = np.array([chr(i).isalnum() for i in range(sys.maxunicode + 1)], np.uint16)
         for c, code in self.codes.items():
             self.classes[ord(c)] = code
 
     def find(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and edits of every word of a lower-case text that is a term or nearly one."""
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        codes = self.classes[np.minimum(points, 0xFFFF)]
+        codes = self.classes[points]
         edge = np.flatnonzero(np.diff(codes != 0, prepend=False, append=False))
         starts, lengths = edge[::2], edge[1::2] - edge[::2]
         out, live, state, k = [], np.arange(len(starts)), np.ones(len(starts), np.int32), 0

@@ -71,6 +71,14 @@ def test_automaton_equals_edit_distance():
     assert all(len(x) == 0 for x in automaton.find(""))
 
 
+def test_automaton_knows_every_letter():
+    """Terms may have letters above U+FFFF, and more different letters than a byte counts."""
+    bold = "".join(chr(0x1D41A + i) for i in (8, 3, 8, 14, 19))
+    terms = [bold, *("".join(map(chr, range(a, a + 6))) for a in range(0x4E00, 0x4E00 + 360, 6))]
+    starts, lengths, edits_ = toxicity.TermAutomaton(terms).find(f"no {bold} here 𠀀𠀁 {terms[50]}")
+    assert list(zip(starts.tolist(), lengths.tolist(), edits_.tolist(), strict=True)) == [(3, 5, 0), (17, 6, 0)]
+
+
 def test_toxicity(spark):
     """Made-up insults stand in for real ones."""
     rng = np.random.default_rng(8)

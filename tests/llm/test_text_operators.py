@@ -155,6 +155,10 @@ def test_mixing(docs):
     first = mixed.where("mix_epoch = 0")
     assert by_row(first, "doc_id", "text") == by_row(docs, "doc_id", "text")
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    clashing = docs.withColumns({"_source": F.lit("own"), "__times": F.lit(9)})
+    again = mixing.mix_sources(clashing, max_repeats=2.0)
+    assert again.columns == [*clashing.columns, "mix_epoch", "mix_order"] and not again.where("_source <> 'own' or __times <> 9").count()
+    assert by_row(again, "doc_id", "mix_epoch", "mix_order") == by_row(mixed, "doc_id", "mix_epoch", "mix_order")
 
 
 def test_mixing_meets_target_weights(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import tracking
 from headway.operators.metrics import regression_metrics
+from headway.operators.run_filter import filter_runs
 from headway.session import new_run_dir
 from headway.sources.sinks import append_table
 from headway.sources.tables import read_table
@@ -20,6 +21,20 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return tracking.run_summary(read_table(spark, folder, "runs"), read_table(spark, folder, "run_metrics"))
 
 
+#: Arms of A/B tests, good evaluations, finished runs with another batch size, and recent refreshes.
+RUN_FILTERS = (
+    "tags.group IN ('control', 'treatment')",
+    "tags.stage = 'evaluation' and metrics.mae <= 5 and metrics.r2 >= 0.8",
+    "params.batch_size != '32' AND attributes.status = 'FINISHED'",
+    "tags.note LIKE '%refresh%' AND attributes.start_time >= 1775000000000",
+)
+
+
+def run_filter(spark: SparkSession, folder: str, filters: tuple[str, ...] = RUN_FILTERS) -> DataFrame:
+    """The runs that match each of some filter texts."""
+    return filter_runs(read_table(spark, folder, "runs"), read_table(spark, folder, "run_metrics"), list(filters))
+
+
 def run_compare(spark: SparkSession, folder: str) -> DataFrame:
     """The latest MAE of every known run beside its params and tags."""
     return tracking.run_compare(read_table(spark, folder, "runs"), read_table(spark, folder, "run_metrics"))
@@ -52,6 +67,17 @@ SELECT r.run_id, r.experiment_id, r.run_name, r.status, r.start_time, r.end_time
 FROM runs r LEFT JOIN m USING (run_id)
 """
 
+RUN_FILTER_SQL = f"""
+WITH s AS ({RUN_SUMMARY_SQL}),
+m AS (SELECT run_id, experiment_id, unnest([
+  CASE WHEN tags['group'] IN ('control', 'treatment') THEN 0 END,
+  CASE WHEN tags['stage'] = 'evaluation' AND metrics['mae'] <= 5 AND metrics['r2'] >= 0.8 THEN 1 END,
+  CASE WHEN params['batch_size'] <> '32' AND status = 'FINISHED' THEN 2 END,
+  CASE WHEN tags['note'] LIKE '%refresh%' AND start_time >= 1775000000000 THEN 3 END]) AS k FROM s)
+SELECT [{", ".join("'" + text.replace("'", "''") + "'" for text in RUN_FILTERS)}][k + 1] AS filter, run_id, experiment_id
+FROM m WHERE k IS NOT NULL
+"""
+
 RUN_COMPARE_SQL = f"""
 WITH ids AS (SELECT run_id FROM runs UNION SELECT run_id FROM run_metrics),
 l AS (SELECT * FROM ({LATEST_METRICS_SQL}) WHERE key = 'mae')

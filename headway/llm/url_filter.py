@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
+from functools import cache
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -35,9 +39,11 @@ RULES = (
 #: A URL whose host has one of these words between dots and hyphens is an example of a blocked one.
 BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "track", "tracker", "warez", "xxx")
 SAMPLE_URLS = 20_000
+#: Letters at the end of a host's words whose past verdicts are features; ``^`` marks a word's start.
+ENDINGS = (4, 6, 8)
 FEATURES = (
-    "url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "hyphens", "labels",
-    "longest_label", "suffix_blocked", "suffix_count",
+    "url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "hyphens", "labels", "longest_label",
+    *(f"ending_{n}" for n in ENDINGS),
 )
 
 
@@ -49,7 +55,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def _lexical(urls: DataFrame) -> DataFrame:
-    """Features of the columns ``url``, ``host`` and ``path``, and the host's ``suffix``."""
+    """Features of the columns ``url``, ``host`` and ``path``, but for those of endings."""
     url, host = F.coalesce("url", F.lit("")), F.col("host")
     letters = F.array_distinct(F.split(host, ""))
     share = lambda c: (F.length(host) - F.length(F.replace(host, c, F.lit("")))) / F.length(host)
@@ -68,58 +74,93 @@ def _lexical(urls: DataFrame) -> DataFrame:
             "hyphens": count(host, "-"),
             "labels": F.size(labels),
             "longest_label": F.array_max(F.transform(labels, F.length)),
-            "suffix": F.substring_index(host, ".", -2),
         }
     )
 
 
+def word_endings(host: str) -> set[tuple[int, str]]:
+    """The last letters of each word between dots and hyphens, with the length asked for."""
+    return {(n, f"^{word}"[-n:]) for word in re.split(r"[.-]", host) if word for n in ENDINGS}
+
+
+def _with_endings(urls: DataFrame, seen: dict[tuple[int, str], tuple[int, int]], known: bool = False) -> DataFrame:
+    """Add for each length the highest share of blocked hosts among those that share an ending.
+
+    ``seen`` has the number of blocked and of all example hosts with an ending. If the rows are those
+    examples themselves (``known``), each host is left out of its own figures.
+    """
+    shared = urls.sparkSession.sparkContext.broadcast(seen)
+
+    @F.arrow_udf("array<double>")
+    def shares(hosts: pa.Array, blocked: pa.Array) -> pa.Array:
+        @cache
+        def of(host: str, own: int | None) -> list[float]:
+            best = dict.fromkeys(ENDINGS, 0.0)
+            for n, ending in word_endings(host):
+                bad, total = shared.value.get((n, ending), (0, 0))
+                if bad:
+                    bad, total = (bad, total) if own is None else (bad - own, total - 1)
+                    best[n] = max(best[n], bad / (total + 1))
+            return list(best.values())
+
+        return pa.array(map(of, hosts.to_pylist(), blocked.to_pylist()), pa.list_(pa.float64()))
+
+    found = urls.withColumn("endings", shares("host", F.col("blocked") if known else F.lit(None).cast("int")))
+    return found.withColumns({f"ending_{n}": F.col("endings")[k] for k, n in enumerate(ENDINGS)})
+
+
 class UrlModel:
-    """Fitted trees and what the examples tell about each host suffix; without trees all is allowed."""
+    """Fitted trees and the verdicts on example hosts by ending; without trees all is allowed."""
 
-    def __init__(self, trees: PipelineModel | None, suffixes: DataFrame | None):
-        self.trees, self.suffixes = trees, suffixes
+    def __init__(self, trees: PipelineModel | None, seen: dict[tuple[int, str], tuple[int, int]]):
+        self.trees, self.seen = trees, seen
 
     def blocks(self, urls: DataFrame) -> DataFrame:
-        """Add ``blocked``, the trees' verdict, from the columns ``url``, ``host`` and ``path``."""
+        """Add ``blocked``, the trees' verdict, and working columns to ``url``, ``host`` and ``path``."""
         if self.trees is None:
             return urls.withColumn("blocked", F.lit(False))
-        features = _with_suffixes(_lexical(urls), self.suffixes)
-        drop = [*FEATURES, "suffix", "features", "rawPrediction", "probability", "prediction"]
-        return self.trees.transform(features).withColumn("blocked", F.col("prediction") == 1.0).drop(*drop)
-
-
-def _with_suffixes(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    # One short row for each suffix in the bounded sample of examples.
-    return urls.join(F.broadcast(suffixes), "suffix", "left").fillna(0.0, ["suffix_blocked", "suffix_count"])
+        return self.trees.transform(_with_endings(_lexical(urls), self.seen)).withColumn("blocked", F.col("prediction") == 1.0)
 
 
 def fit_urls(examples: DataFrame, seed: int = 3) -> UrlModel:
     """Fit trees to labelled URLs: columns ``url`` and ``blocked`` (0 or 1), a bounded number of rows.
 
-    Suffix statistics are the smoothed share of blocked URLs and the logarithm of the number of URLs
-    among the examples. Without examples of both kinds the model blocks nothing.
+    Without examples of both kinds the model blocks nothing.
     """
     host, path = url_parts(F.col("url"))
-    rows = _lexical(examples.dropna(subset=["url", "blocked"]).withColumns({"host": host, "path": path}))
-    kinds = rows.agg(F.countDistinct("blocked")).first()[0]
-    if kinds < 2:
-        return UrlModel(None, None)
-    counts = rows.groupBy("suffix").agg(
-        ((F.sum("blocked") + 1.0) / (F.count("*") + 10.0)).alias("suffix_blocked"), F.log1p(F.count("*").cast("double")).alias("suffix_count")
-    )
-    table = examples.sparkSession.createDataFrame(counts.toArrow())
+    rows = _lexical(examples.dropna(subset=["url", "blocked"]).select("url", "blocked", host.alias("host"), path.alias("path")))
+    hosts = {r.host: r.blocked for r in rows.groupBy("host").agg(F.max("blocked").alias("blocked")).collect()}
+    if len(set(hosts.values())) < 2:
+        return UrlModel(None, {})
+    total = Counter(e for h in hosts for e in word_endings(h))
+    bad = Counter(e for h, blocked in hosts.items() if blocked for e in word_endings(h))
+    seen = {e: (n, total[e]) for e, n in bad.items()}
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTClassifier(labelCol="blocked", maxIter=15, maxDepth=4, stepSize=0.3, seed=seed)
-    fitted = trees.fit(ready.transform(_with_suffixes(rows, table)).select("features", F.col("blocked").cast("double").alias("blocked")))
-    return UrlModel(PipelineModel([ready, fitted]), table)
+    known = ready.transform(_with_endings(rows, seen, known=True))
+    return UrlModel(PipelineModel([ready, trees.fit(known.select("features", F.col("blocked").cast("double")))]), seen)
 
 
 def example_urls(pages: DataFrame, key: str = "page_id", most: int = SAMPLE_URLS) -> DataFrame:
-    """About ``most`` of the pages' URLs, labelled as blocked if their host has a blocked word."""
-    host, _ = url_parts(F.col("url"))
-    words = F.split(host, r"[.-]")
+    """About ``most`` of the pages' URLs, labelled as blocked if their host has a blocked word.
+
+    Blocked hosts are few, and they may share a habit of spelling such as hyphens. So three in four of
+    the other URLs get a new site name: a blocked word, or that or their own name with a hyphen and
+    random letters. Then hyphens are as common among allowed hosts as among blocked ones.
+    """
+    around = r"(?s)^(.*?://(?:[^/?#.]+\.)*?)([^/?#.]+)((?:\.[^/?#.]+){1,2}(?:[/?#].*)?)$"
+    before, name, after = (F.regexp_extract("url", around, k) for k in (1, 2, 3))
+    draw = lambda of, n: F.pmod(F.xxhash64(F.lit(of), "url"), F.lit(n)).cast("int")
+    word = F.array(*map(F.lit, BLOCKED_WORDS))[draw("word", len(BLOCKED_WORDS))]
+    other = F.translate(F.left(F.md5("url"), F.lit(6)), "0123456789", "ghijklmnop")
+    renamed = F.array(name, F.concat_ws("-", name, other), word, F.concat_ws("-", word, other))[draw("form", 4)]
+
+    def blocked(url: Column) -> Column:
+        return F.arrays_overlap(F.split(url_parts(url)[0], r"[.-]"), F.array(*map(F.lit, BLOCKED_WORDS)))
+
     sample = bounded_sample(pages.select(key, "url").dropna(), key, most)
-    return sample.select("url", F.arrays_overlap(words, F.array(*map(F.lit, BLOCKED_WORDS))).cast("int").alias("blocked"))
+    url = F.when(blocked(F.col("url")) | (name == ""), F.col("url")).otherwise(F.concat(before, renamed, after))
+    return sample.select(url.alias("url")).withColumn("blocked", blocked(F.col("url")).cast("int"))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, url: str = "url", rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
@@ -129,16 +170,17 @@ def judge_urls(pages: DataFrame, model: UrlModel, url: str = "url", rules: tuple
     and the trees decide. A null URL has an empty host, which no rule fits. Input columns of these names
     are replaced; repeated rows get the same verdict.
     """
+    given = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     host, path = url_parts(F.col(url))
-    rows = pages.withColumns({"host": host, "path": path})
+    # Input columns travel in one of their own, so that no feature can take the name of another.
+    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in given)).alias("given"), F.col(url).alias("url"), host.alias("host"), path.alias("path"))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((F.col("host") == r.host) | F.endswith("host", F.lit("." + r.host))) & F.startswith("path", F.lit(r.path))
         rule, verdict = F.when(fits, r.host + r.path).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
-    rows = rows.withColumns({"rule": rule, "verdict": verdict})
-    renamed = rows if url == "url" else rows.withColumn("url", F.col(url))
-    judged = model.blocks(renamed)
-    return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.col("blocked"), "block").otherwise("allow"))).drop("blocked")
+    judged = model.blocks(rows.withColumns({"rule": rule, "verdict": verdict}))
+    verdict = F.coalesce("verdict", F.when(F.col("blocked"), "block").otherwise("allow"))
+    return judged.select("given.*", "host", "path", "rule", verdict.alias("verdict"))
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The fitted text operators: held-out accuracy on made-up rows, and odd rows."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -148,7 +150,7 @@ def test_pages(spark, labeller):
 def test_urls(spark):
     urls = ["http://A.example.COM/en/1", "https://www.example.com/en/2?x=1", "http://m.net/es/", "http://net/fr/x", "ftp://example.org", None, "no scheme", "", "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("suffix", F.lit(1))
-    model = url_filter.UrlModel(None, None)
+    model = url_filter.UrlModel(None, {})
     out = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, model).orderBy("page_id").collect()]
     assert out == [
         ("a.example.com", "/en/1", "example.com/en/", "block"), ("www.example.com", "/en/2", "www.example.com/en/", "allow"),
@@ -157,10 +159,26 @@ def test_urls(spark):
     ]
 
 
-def test_trees_generalise_to_new_hosts(spark):
-    host = "concat(if(id % 3 = 0, concat('casino-win-', id % 40, '-x'), concat('site', char(97 + id % 20))), '.example.org')"
-    urls = spark.range(600).selectExpr("id as page_id", f"concat('http://', {host}, '/en/', id) as url")
+def test_trees_judge_new_hosts_with_and_without_hyphens(spark):
+    """Made-up hosts, none of them among the examples, where every blocked example in the table has a hyphen."""
+    host = "concat(if(id % 20 = 0, concat('casino-win-', id % 40), concat('site', char(97 + id % 20), char(97 + id % 7))), '.example.org')"
+    urls = spark.range(3000).selectExpr("id as page_id", f"concat('http://', {host}, '/en/', id) as url")
     model = url_filter.fit_urls(url_filter.example_urls(urls))
-    new = spark.createDataFrame([(1, "http://poker-fun-77-z.example.org/en/7"), (2, "http://sitez.example.org/en/9")], "page_id long, url string")
-    assert [r.verdict for r in url_filter.judge_urls(new, model, rules=()).orderBy("page_id").collect()] == ["block", "allow"]
+    expected = {
+        "casino.example.net": "block", "my-casino.example.com": "block", "betting.example.org": "block", "cheap-pills.example.org": "block",
+        "new-york-times.example.org": "allow", "up-to-date.example.net": "allow", "gardening.example.org": "allow", "weather.example.com": "allow",
+    }
+    new = spark.createDataFrame([(h, f"http://{h}/en/7", 1, "x") for h in expected], "name string, url string, depth int, prediction string")
+    out = url_filter.judge_urls(new, model, rules=())
+    assert out.columns == ["name", "url", "depth", "prediction", "host", "path", "rule", "verdict"]
+    assert {r.name: r.verdict for r in out.where("depth = 1 and prediction = 'x'").collect()} == expected
+    assert url_filter.judge_urls(new.limit(0), model).count() == 0
     assert url_filter.fit_urls(url_filter.example_urls(urls.limit(0))).trees is None
+
+
+def test_judged_pages(spark, sf001):
+    """The registered job on the stored pages: one verdict each, and no example word is let through."""
+    rows = url_filter.judge_pages(spark, sf001).collect()
+    assert len({r.page_id for r in rows}) == len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()
+    free = [r for r in rows if r.rule is None]
+    assert free and all((r.verdict == "block") == any(w in url_filter.BLOCKED_WORDS for w in re.split("[.-]", r.host)) for r in free)

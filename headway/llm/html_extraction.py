@@ -7,6 +7,7 @@ which blocks belong to the article.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.batches import slices
-from headway.llm.html_blocks import leaf_blocks
+from headway.llm.html_blocks import Block, leaf_blocks
 from headway.llm.page_layouts import training_page
 from headway.llm.shingles import word_hashes
 from headway.sources.tables import read_table
@@ -144,6 +145,19 @@ def fit_labeller(n_pages: int = TRAINING_PAGES, epochs: int = EPOCHS, seed: int
     return model
 
 
+def article_blocks(blocks: list[Block], scores: np.ndarray) -> list[Block]:
+    """The blocks that belong to the article.
+
+    A part of the page whose text mostly scores as article is kept whole, short lines included.
+    """
+    length, article = defaultdict(int), defaultdict(float)
+    for b, s in zip(blocks, scores, strict=True):
+        length[b.part] += len(b.text)
+        article[b.part] += len(b.text) * s
+    whole = {p for p in length if p is not None and 2 * article[p] >= length[p]}
+    return [b for b, s in zip(blocks, scores, strict=True) if s >= 0.5 or b.part in whole]
+
+
 def main_texts(pages: list[str | None], model: BlockLabeller) -> list[str]:
     """The article of each page: its blocks in page order, joined by an empty line."""
     blocks = [leaf_blocks(p or "") for p in pages]
@@ -160,7 +174,7 @@ def main_texts(pages: list[str | None], model: BlockLabeller) -> list[str]:
         group, order = order[:n], order[n:]
         scores = model.scores(*_padded([each[i] for i in group]))
         for k, i in enumerate(group):
-            out[i] = "\n\n".join(b.text for b, s in zip(blocks[i], scores[:, k], strict=False) if s >= 0.5)
+            out[i] = "\n\n".join(b.text for b in article_blocks(blocks[i], scores[: len(blocks[i]), k]))
     return out
 
 

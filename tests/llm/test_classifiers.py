@@ -147,6 +147,25 @@ def test_pages(spark, labeller):
     assert [b.text for b in leaf_blocks("a<b>b</b>c<div>d</span></div>e&nbsp;<!-- x -->f")] == ["abc", "d", "e f"]
 
 
+def test_parts_are_kept_whole():
+    """Short lines of an article stay whatever their own score; other parts and the bare body are judged block by block."""
+    page = """<body><p>Loose<article><h1>Title</h1><p class=x>A long line of text that tells a story.<ul><li>Item</ul>
+      <div class=ad>Buy now</div><ul class=share><li>Share</ul></article><p>End of the page, with some more words"""
+    blocks = leaf_blocks(page)
+    scores = {"Loose": 0.1, "Title": 0.4, "Item": 0.2, "Buy now": 0.3, "Share": 0.1}
+    kept = html_extraction.article_blocks(blocks, np.array([scores.get(b.text, 0.9) for b in blocks]))
+    assert [b.text for b in kept] == ["Title", "A long line of text that tells a story.", "Item", "End of the page, with some more words"]
+
+
+def test_stored_pages_keep_every_article_block(spark, sf001):
+    """The whole job on the stored pages, whose articles stand in one element each."""
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "html").collect()
+    expected = {r.page_id: "\n\n".join(b.text for b in leaf_blocks(r.html or "") if "<article>" in b.path) for r in pages}
+    rows = html_extraction.extract_pages(spark, sf001).collect()
+    assert len(rows) == len(pages) and all(r.n_chars == len(r.text) for r in rows)
+    assert [r.page_id for r in rows if r.text != expected[r.page_id]] == []
+
+
 def test_urls(spark):
     urls = ["http://A.example.COM/en/1", "https://www.example.com/en/2?x=1", "http://m.net/es/", "http://net/fr/x", "ftp://example.org", None, "no scheme", "", "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("suffix", F.lit(1))
